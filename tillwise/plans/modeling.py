@@ -138,20 +138,6 @@ def _linear_prediction(table: DataFrame, w: np.ndarray, b: float) -> DataFrame:
     return pred
 
 
-def _tree_cv(table: DataFrame, make, parallelism: int = 5) -> list[float]:
-    train = table.where(~F.col("is_test"))
-
-    def one(f: int) -> float:
-        fit_rows = train.where(F.col("fold") != f)
-        held = train.where(F.col("fold") == f)
-        model = make(fit_rows)
-        scored = learners.predict(model, held, "x").select(F.lit("m").alias("model"), F.col("log_future_spent").alias("label"), "prediction")
-        return float(regression_metrics(scored).first()["r2"])
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, range(FOLDS)))
-
-
 def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True, with_cv: bool = True) -> RegressionRun:
     """Fit the four regressors, score the holdout and cross-validate."""
     table = model_table(spark, tables_dir)
@@ -178,17 +164,36 @@ def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True
             "random_forest": lambda df: learners.random_forest(df, "x", "log_future_spent", seed=SEED),
             "gradient_boosting": lambda df: learners.gradient_boosting(df, "x", "log_future_spent", seed=SEED),
         }
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            fitted = dict(zip(makers, pool.map(lambda m: makers[m](train), makers)))
-        run.models.update(fitted)
-        for name, model in fitted.items():
+        # Every fit (full training rows and each fold) is an independent
+        # Spark job sequence; running them concurrently overlaps their stages.
+        tasks = [(name, None) for name in makers]
+        if with_cv:
+            tasks += [(name, f) for name in makers for f in range(FOLDS)]
+
+        def fit(task):
+            name, f = task
+            rows = train if f is None else train.where(F.col("fold") != f)
+            return task, makers[name](rows)
+
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            fitted = dict(pool.map(fit, tasks))
+        for name in makers:
+            model = fitted[(name, None)]
+            run.models[name] = model
             parts.append(
                 learners.predict(model, test, "x").select(
                     F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), "prediction"
                 )
             )
             if with_cv:
-                run.cv[name] = _tree_cv(table, makers[name])
+                scores = []
+                for f in range(FOLDS):
+                    held = train.where(F.col("fold") == f)
+                    scored = learners.predict(fitted[(name, f)], held, "x").select(
+                        F.lit(name).alias("model"), F.col("log_future_spent").alias("label"), "prediction"
+                    )
+                    scores.append(float(regression_metrics(scored).first()["r2"]))
+                run.cv[name] = scores
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
@@ -332,17 +337,40 @@ def _mlp_scores(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = True) -> ClassificationRun:
+def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = True, models: tuple[str, ...] = tuple(CLASSIFIERS)) -> ClassificationRun:
     table = model_table(spark, tables_dir)
     train = table.where(~F.col("is_test"))
     test = table.where(F.col("is_test"))
     gamma = learners.kernel_gamma(train, "x", DIMS)
-    feats, svm = _svm(train, gamma)
-    a, b = learners.platt(_oof_margins(train, gamma), "high_value")
-    svm_test = _calibrated(_svm_scores(feats, svm, test), a, b)
-    knn_test = learners.knn_classify(train, test, "x", "high_value", DIMS).join(test.select("customer_id", "high_value"), on="customer_id")
-    net = learners.mlp(train, "x", "high_value", DIMS, seed=SEED)
-    mlp_test = _mlp_scores(net, test)
+
+    # Independent fits run concurrently: the SVM on all training rows, its
+    # out-of-fold SVMs for calibration, the network, and (for the fold
+    # accuracies) every model again on each set of four folds.
+    def svm_fit(rows: DataFrame):
+        return _svm(rows, learners.kernel_gamma(rows, "x", DIMS))
+
+    def net_fit(rows: DataFrame):
+        return learners.mlp(rows, "x", "high_value", DIMS, seed=SEED)
+
+    tasks = []
+    if "svm_rbf" in models:
+        tasks += [("svm_rbf", None)] + [("svm_oof", f) for f in range(FOLDS)]
+    if "mlp" in models:
+        tasks.append(("mlp", None))
+    if with_cv:
+        tasks += [(m, f) for m in models if m != "knn_5" for f in range(FOLDS)]
+
+    def fit(task):
+        name, f = task
+        if name == "svm_oof":
+            return task, _svm(train.where(F.col("sfold") != f), gamma)
+        rows = train if f is None else train.where(F.col("sfold") != f)
+        if name == "svm_rbf":
+            return task, (_svm(rows, gamma) if f is None else svm_fit(rows))
+        return task, net_fit(rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        fitted = dict(pool.map(fit, tasks))
     cols = ["model", "customer_id", "label", "prediction", "score"]
 
     def shape(df: DataFrame, name: str) -> DataFrame:
@@ -354,28 +382,48 @@ def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = Tru
             F.col("probability").cast("double").alias("score"),
         ).select(*cols)
 
-    preds = cut_lineage(shape(svm_test, "svm_rbf").unionByName(shape(knn_test, "knn_5")).unionByName(shape(mlp_test, "mlp")))
+    parts = []
+    platt_ab = (1.0, 0.0)
+    kept = {}
+    if "svm_rbf" in models:
+        oof = None
+        for f in range(FOLDS):
+            fe, sv = fitted[("svm_oof", f)]
+            part = _svm_scores(fe, sv, train.where(F.col("sfold") == f)).select("customer_id", "high_value", "margin")
+            oof = part if oof is None else oof.unionByName(part)
+        platt_ab = learners.platt(cut_lineage(oof), "high_value")
+        feats, svm = fitted[("svm_rbf", None)]
+        kept["svm_rbf"] = (feats, svm)
+        parts.append(shape(_calibrated(_svm_scores(feats, svm, test), *platt_ab), "svm_rbf"))
+    if "knn_5" in models:
+        knn_test = learners.knn_classify(train, test, "x", "high_value", DIMS).join(test.select("customer_id", "high_value"), on="customer_id")
+        parts.append(shape(knn_test, "knn_5"))
+    if "mlp" in models:
+        kept["mlp"] = fitted[("mlp", None)]
+        parts.append(shape(_mlp_scores(kept["mlp"], test), "mlp"))
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
+    preds = cut_lineage(preds)
     cv: dict[str, list[float]] = {}
     if with_cv:
-
-        def fold_scores(f: int) -> dict[str, float]:
-            fit_rows = train.where(F.col("sfold") != f)
-            held = train.where(F.col("sfold") == f)
-            g = learners.kernel_gamma(fit_rows, "x", DIMS)
-            fe, sv = _svm(fit_rows, g)
-            s_svm = _svm_scores(fe, sv, held).withColumn("prediction", (F.col("margin") > 0).cast("int"))
-            s_knn = learners.knn_classify(fit_rows, held, "x", "high_value", DIMS).join(held.select("customer_id", "high_value"), on="customer_id")
-            s_mlp = _mlp_scores(learners.mlp(fit_rows, "x", "high_value", DIMS, seed=SEED), held)
-            out = {}
-            for name, df in (("svm_rbf", s_svm), ("knn_5", s_knn), ("mlp", s_mlp)):
-                out[name] = float(df.agg(F.avg((F.col("prediction") == F.col("high_value")).cast("double"))).first()[0])
-            return out
-
-        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-            per_fold = list(pool.map(fold_scores, range(FOLDS)))
-        for name in CLASSIFIERS:
-            cv[name] = [pf[name] for pf in per_fold]
-    return ClassificationRun(table, preds, cv, (a, b), {"svm_rbf": (feats, svm), "mlp": net})
+        for name in models:
+            scores = []
+            for f in range(FOLDS):
+                held = train.where(F.col("sfold") == f)
+                if name == "svm_rbf":
+                    fe, sv = fitted[(name, f)]
+                    scored = _svm_scores(fe, sv, held).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+                elif name == "mlp":
+                    scored = _mlp_scores(fitted[(name, f)], held)
+                else:
+                    fit_rows = train.where(F.col("sfold") != f)
+                    scored = learners.knn_classify(fit_rows, held, "x", "high_value", DIMS).join(
+                        held.select("customer_id", "high_value"), on="customer_id"
+                    )
+                scores.append(float(scored.agg(F.avg((F.col("prediction") == F.col("high_value")).cast("double"))).first()[0]))
+            cv[name] = scores
+    return ClassificationRun(table, preds, cv, platt_ab, kept)
 
 
 def _classification_table(spark: SparkSession, run: ClassificationRun) -> DataFrame:
@@ -407,7 +455,7 @@ def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    run = classification_run(spark, tables_dir, with_cv=False)
+    run = classification_run(spark, tables_dir, with_cv=False, models=(name,))
     return run.predictions.where(F.col("model") == name).select(
         "customer_id",
         F.col("label").cast("int").alias("label"),
@@ -432,11 +480,7 @@ def knn_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neural network (64 and 32 hidden units) with early stopping."""
-    table = model_table(spark, tables_dir)
-    train = table.where(~F.col("is_test"))
-    test = table.where(F.col("is_test"))
-    scored = _mlp_scores(learners.mlp(train, "x", "high_value", DIMS, seed=SEED), test)
-    return scored.select("customer_id", F.col("high_value").cast("int").alias("label"), "prediction", "probability")
+    return _per_model(spark, tables_dir, "mlp")
 
 
 def svm_probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
