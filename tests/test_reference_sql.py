@@ -17,6 +17,7 @@ MODULES = [
     "tillwise.plans.product_rules",
     "tillwise.plans.segmentation",
     "tillwise.plans.neighborhoods",
+    "tillwise.plans.ingest",
 ]
 
 
