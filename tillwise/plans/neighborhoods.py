@@ -89,6 +89,15 @@ SELECT point_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM r WHE
 """
 
 
+def approx_nearest_neighbors(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS, probes: int = 3) -> DataFrame:
+    """Approximate k nearest neighbours by an inverted-file search over K-means cells.
+
+    Work per point is bounded by the sub-blocks of ``probes`` cells instead
+    of all points; distances are exact, a few true neighbours may be missed.
+    """
+    return neighbors.approx_knn(scaled_points(spark, tables_dir), k, probes=probes)
+
+
 def radius_neighbor_pairs(spark: SparkSession, tables_dir: str, eps: float = RADIUS) -> DataFrame:
     """Every ordered pair of distinct points within ``eps`` of each other."""
     return neighbors.radius_pairs(scaled_points(spark, tables_dir), eps)
