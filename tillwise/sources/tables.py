@@ -154,3 +154,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def write_transactions_csv(df: DataFrame, path: str) -> str:
+    """Write invoice lines as headed CSV in the export layout (overwriting).
+
+    Known columns get their export header back and timestamps are written
+    as ``yyyy-MM-dd HH:mm:ss``, so ``read_transactions_csv`` reads the
+    files back to the same rows.
+    """
+    back = {v: k for k, v in CSV_COLUMNS.items()}
+    cols = []
+    for name in df.columns:
+        c = F.col(f"`{name}`")
+        if name == "invoice_ts":
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        cols.append(c.alias(back.get(name, name)))
+    (
+        df.select(*cols)
+        .write.mode("overwrite")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("nullValue", "")
+        .csv(path)
+    )
+    return path
