@@ -120,6 +120,24 @@ def make_blocks(
     return Blocks(blocked, size, lo, hi, counts)
 
 
+def hash_blocks(points: DataFrame, id_col: str, n: int, block_size: int = DEFAULT_BLOCK_SIZE, seed: int = 17) -> Blocks:
+    """Blocks by a hash of the unique id, for work that pairs every block with every block.
+
+    No sort, checkpoint or bounding boxes are needed; ids are unique, so
+    blocks are balanced in expectation and none can be hot.
+    """
+    ship_package(points.sparkSession)
+    n_blocks = max(1, math.ceil(n / block_size))
+    blocked = points.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(n_blocks)).cast("int"))
+    return Blocks(blocked, n_blocks, None, None, np.full(n_blocks, n // n_blocks, dtype=np.int64))
+
+
+def all_pairs(spark: SparkSession, blocks_a: Blocks, blocks_b: Blocks) -> DataFrame:
+    """Pair table of every block of ``blocks_a`` with every block of ``blocks_b``."""
+    grid = np.array([(i, j) for i in range(blocks_a.n_blocks) for j in range(blocks_b.n_blocks)], dtype=np.int64).reshape(-1, 2)
+    return pair_table(spark, grid)
+
+
 def box_distances(a: Blocks, b: Blocks) -> np.ndarray:
     """Least possible distance between any point of block i of ``a`` and block j of ``b``."""
     gap = np.maximum(0.0, np.maximum(a.lows[:, None, :] - b.highs[None, :, :], b.lows[None, :, :] - a.highs[:, None, :]))

@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.blocks import DEFAULT_BLOCK_SIZE, apply_to_pairs, make_blocks, pair_table, pairwise_distances, stack
+from tillwise.operators.blocks import DEFAULT_BLOCK_SIZE, all_pairs, apply_to_pairs, hash_blocks, pairwise_distances, stack
 from tillwise.functions.columns import seeded_hash
 from tillwise.session import cut_lineage, ship_package
 
@@ -284,10 +284,10 @@ def kmedoids(
     cluster number.
     """
     spark = points.sparkSession
-    base = points.select(F.col(id_col).cast("long").alias("id"), F.col(vec))
-    blocks = make_blocks(base, vec, dims, "id", block_size, spatial=False)
+    base = cut_lineage(points.select(F.col(id_col).cast("long").alias("id"), F.col(vec)))
+    n = base.count()
+    blocks = hash_blocks(base, "id", n, block_size)
     data = blocks.df
-    n = int(blocks.counts.sum())
     k = min(k, n)
     if init_ids is None:
         centers, _ = kmeans(base, k, vec, dims, n_init=1, seed=seed)
@@ -305,7 +305,7 @@ def kmedoids(
         return np.array([rows[i] for i in id_list], dtype=float)
 
     medoids = vectors(ids)
-    pairs = pair_table(spark, np.array([(i, j) for i in range(blocks.n_blocks) for j in range(blocks.n_blocks)]).reshape(-1, 2))
+    pairs = all_pairs(spark, blocks, blocks)
     for _ in range(max_swaps):
         state = cut_lineage(_medoid_state(data, vec, medoids))
         deltas = apply_to_pairs(
