@@ -20,7 +20,7 @@ NEIGHBOURS = 5
 K_DISTANCE_K = 12
 
 # Standardised segmentation points in DuckDB SQL (population deviation, 0 -> 1).
-SCALED_POINTS_SQL = """
+SCALED_POINTS_CTE = """
 stats AS (
   SELECT [avg(features[1]), avg(features[2]), avg(features[3]),
           avg(features[4]), avg(features[5]), avg(features[6])] AS m,
@@ -47,7 +47,7 @@ def standardize_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STANDARDIZE_POINTS_SQL = f"""
-WITH {SCALED_POINTS_SQL.strip()}
+WITH {SCALED_POINTS_CTE.strip()}
 SELECT point_id, scaled FROM scaled_points
 """
 
@@ -78,7 +78,7 @@ def nearest_neighbors(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS)
 
 
 NEAREST_NEIGHBORS_SQL = f"""
-WITH {SCALED_POINTS_SQL.strip()},
+WITH {SCALED_POINTS_CTE.strip()},
 d AS (
   SELECT a.point_id, b.point_id AS neighbor_id,
          sqrt(list_sum(list_transform(range(1, 7), lambda j: (a.scaled[j] - b.scaled[j]) * (a.scaled[j] - b.scaled[j])))) AS distance
@@ -104,7 +104,7 @@ def radius_neighbor_pairs(spark: SparkSession, tables_dir: str, eps: float = RAD
 
 
 RADIUS_NEIGHBOR_PAIRS_SQL = f"""
-WITH {SCALED_POINTS_SQL.strip()},
+WITH {SCALED_POINTS_CTE.strip()},
 d AS (
   SELECT a.point_id, b.point_id AS neighbor_id,
          sqrt(list_sum(list_transform(range(1, 7), lambda j: (a.scaled[j] - b.scaled[j]) * (a.scaled[j] - b.scaled[j])))) AS distance
@@ -122,7 +122,7 @@ def k_distance_curve(spark: SparkSession, tables_dir: str, k: int = K_DISTANCE_K
 
 
 K_DISTANCE_CURVE_SQL = f"""
-WITH {SCALED_POINTS_SQL.strip()},
+WITH {SCALED_POINTS_CTE.strip()},
 d AS (
   SELECT a.point_id,
          sqrt(list_sum(list_transform(range(1, 7), lambda j: (a.scaled[j] - b.scaled[j]) * (a.scaled[j] - b.scaled[j])))) AS distance
