@@ -35,6 +35,9 @@ INPUTS = [*FEATURE_COLUMNS, "kmeans_cluster"]
 DIMS = len(INPUTS)
 ALPHAS = [0.0001, 0.001, 0.01, 0.05, 0.1, 0.5, 1.0]
 FOLDS = 5
+# Independent fits run as concurrent Spark jobs; each tree fit may hold up to
+# maxMemoryInMB of split statistics, so concurrency stays bounded.
+MAX_CONCURRENT_FITS = 4
 REGRESSORS = ["lasso", "ridge", "random_forest", "gradient_boosting"]
 CLASSIFIERS = ["svm_rbf", "knn_5", "mlp"]
 
@@ -175,7 +178,7 @@ def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True
             rows = train if f is None else train.where(F.col("fold") != f)
             return task, makers[name](rows)
 
-        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_FITS)) as pool:
             fitted = dict(pool.map(fit, tasks))
         for name in makers:
             model = fitted[(name, None)]
@@ -369,7 +372,7 @@ def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = Tru
             return task, (_svm(rows, gamma) if f is None else svm_fit(rows))
         return task, net_fit(rows)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), MAX_CONCURRENT_FITS))) as pool:
         fitted = dict(pool.map(fit, tasks))
     cols = ["model", "customer_id", "label", "prediction", "score"]
 
