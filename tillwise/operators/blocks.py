@@ -138,15 +138,36 @@ def all_pairs(spark: SparkSession, blocks_a: Blocks, blocks_b: Blocks) -> DataFr
     return pair_table(spark, grid)
 
 
-def box_distances(a: Blocks, b: Blocks) -> np.ndarray:
-    """Least possible distance between any point of block i of ``a`` and block j of ``b``."""
-    gap = np.maximum(0.0, np.maximum(a.lows[:, None, :] - b.highs[None, :, :], b.lows[None, :, :] - a.highs[:, None, :]))
+def box_distance_rows(a: Blocks, b: Blocks, rows: np.ndarray) -> np.ndarray:
+    """Least possible distance between blocks ``rows`` of ``a`` and every block of ``b``."""
+    lo, hi = a.lows[rows], a.highs[rows]
+    gap = np.maximum(0.0, np.maximum(lo[:, None, :] - b.highs[None, :, :], b.lows[None, :, :] - hi[:, None, :]))
     out = np.sqrt((gap * gap).sum(axis=2))
-    empty = (a.counts[:, None] == 0) | (b.counts[None, :] == 0)
+    empty = (a.counts[rows][:, None] == 0) | (b.counts[None, :] == 0)
     out[empty] = np.inf
     return out
 
 
+def box_pairs_within(a: Blocks, b: Blocks, limits: np.ndarray | float, chunk: int = 256) -> np.ndarray:
+    """Block pairs (i, j) whose boxes are at most ``limits[i]`` apart, in row chunks.
+
+    Memory stays at ``chunk`` rows of the box-distance matrix at a time.
+    """
+    limits = np.broadcast_to(np.asarray(limits, dtype=float), (a.n_blocks,))
+    found = []
+    for start in range(0, a.n_blocks, chunk):
+        rows = np.arange(start, min(start + chunk, a.n_blocks))
+        d = box_distance_rows(a, b, rows)
+        i, j = np.nonzero(d <= limits[rows][:, None])
+        found.append(np.stack([rows[i], j], axis=1))
+    return np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
+
+
+def box_distances(a: Blocks, b: Blocks) -> np.ndarray:
+    """Full box-distance matrix (small block counts only); see ``box_pairs_within``."""
+    return box_distance_rows(a, b, np.arange(a.n_blocks))
+
+
 def pair_table(spark: SparkSession, pairs: np.ndarray) -> DataFrame:
     """The (pair_id, qb, rb) table from an array of block index pairs."""
     pdf = pd.DataFrame(
