@@ -122,14 +122,20 @@ def _linear_fits(table: DataFrame):
 
 
 def select_alpha(stats: dict[int, linear.Stats], alphas: list[float] = ALPHAS):
-    scores = []
-    for a in alphas:
-        per_fold = []
-        for f in range(FOLDS):
-            fit_on = sum((s for g, s in stats.items() if g != f), linear.Stats.zero(DIMS))
-            w, b = linear.lasso(fit_on, a)
-            per_fold.append(linear.r2(stats.get(f, linear.Stats.zero(DIMS)), w, b))
-        scores.append((a, float(np.mean(per_fold)), per_fold))
+    """Mean fold R2 per penalty; the best wins, the smallest penalty on ties.
+
+    Each fold walks the penalties from largest to smallest, warm-starting
+    from the previous solution.
+    """
+    per_alpha: dict[float, list[float]] = {a: [0.0] * FOLDS for a in alphas}
+    for f in range(FOLDS):
+        fit_on = sum((s for g, s in stats.items() if g != f), linear.Stats.zero(DIMS))
+        held = stats.get(f, linear.Stats.zero(DIMS))
+        w = None
+        for a in sorted(alphas, reverse=True):
+            w, b = linear.lasso(fit_on, a, start=w)
+            per_alpha[a][f] = linear.r2(held, w, b)
+    scores = [(a, float(np.mean(per_alpha[a])), per_alpha[a]) for a in alphas]
     best = max(scores, key=lambda t: (t[1], -t[0]))
     return best[0], scores
 
