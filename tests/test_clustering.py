@@ -153,3 +153,22 @@ def test_kmeans_partition_is_stable(cloud):
     nearest = np.argmin(((x[:, None, :] - means[None, :, :]) ** 2).sum(-1), axis=1)
     assert (nearest == lab).all()
     assert lab[100] == lab[7] == lab[101]
+
+
+def test_approximate_neighbours_recall(cloud):
+    x, df = cloud
+    exact = {(r["point_id"], r["neighbor_id"]) for r in neighbors.knn(df, None, 5, dims=3, block_size=50).collect()}
+    approx = neighbors.approx_knn(df, 5, dims=3, block_size=50, probes=3).collect()
+    found = {(r["point_id"], r["neighbor_id"]) for r in approx}
+    assert len(found & exact) / len(exact) >= 0.9
+    for r in approx:
+        a, b = x[r["point_id"]], x[r["neighbor_id"]]
+        assert r["distance"] == pytest.approx(float(np.sqrt(((a - b) ** 2).sum())), abs=1e-12)
+
+
+def test_sampled_silhouette_equals_exact_on_full_sample(cloud):
+    x, df = cloud
+    labelled = df.withColumn("c", (df.point_id % 3).cast("int"))
+    full = silhouettes(labelled, ["c"], dims=3, block_size=64).first()["silhouette"]
+    every = silhouettes(labelled, ["c"], dims=3, block_size=64, query_ids=df.select("point_id")).first()["silhouette"]
+    assert every == pytest.approx(full, abs=1e-12)
