@@ -43,12 +43,20 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+        small = self.tokenizer.normalizer.normalize_str(letters)
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(small)
+        #: Whether the tokenizer only puts words of plain letters into lower case.
+        self.folds = small == letters.lower() and [part for part, _ in parts] == [small]
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-1] in ".,!?" and word[-2].isascii() and word[-2].isalpha():
+        if self.folds and word.isascii() and word.isalpha():
+            small = word.lower()
+            ids = self[small] if small != word else array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        elif len(word) > 1 and word[-1] in ".,!?" and word[-2].isascii() and word[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif any(x in word for x in self.special):
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
