@@ -35,6 +35,7 @@ GROUPS, TREE_GROUPS = 512, 64
 #: Points in a leaf, and children of an inner node, of an R-tree.
 FANOUT = 32
 _SLOT_BITS, _BLOCKS = 18, 64
+_FILTER_BITS = 24
 #: Shingle entries that one task matches at once.
 _PART_ENTRIES = 1_000_000
 
@@ -72,17 +73,17 @@ def _ordered_sets(texts: pa.Array, size: int, levels: np.ndarray) -> list[np.nda
     return [np.unique(keys[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
-_MOST = 65_535
+_MOST = 255
 
 
 def _group_counts(keys: np.ndarray) -> bytes:
     counts = np.bincount((keys & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-    return np.minimum(counts, _MOST).astype(np.uint16).tobytes()
+    return np.minimum(counts, _MOST).astype(np.uint8).tobytes()
 
 
 def _vectors(counts: Iterable[bytes]) -> np.ndarray:
-    """Count vectors as rows; a count too large for 16 bits bounds nothing."""
-    found = np.frombuffer(b"".join(counts), np.uint16).reshape(-1, GROUPS).astype(np.int32)
+    """Count vectors as rows; a count too large for a byte bounds nothing."""
+    found = np.frombuffer(b"".join(counts), np.uint8).reshape(-1, GROUPS).astype(np.int32)
     found[found == _MOST] = 1 << 20
     return found
 
@@ -225,6 +226,15 @@ def _unconnected_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Data
     return dealt.groupBy("part").applyInArrow(search, "a long, b long").distinct()
 
 
+def _slot_filter(slots: DataFrame) -> np.ndarray:
+    """A bitmap of the slots that occur: it has a fixed size and spares most other texts the work."""
+    bucket, bit = F.bitmap_bucket_number(F.col("slot") + 1), F.bitmap_bit_position(F.col("slot") + 1)
+    found = np.zeros((1 << (_FILTER_BITS - 15), 4096), np.uint8)
+    for row in slots.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")).toLocalIterator():
+        found[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """The pairs whose shingle sets are similar enough: first by their counts, then shingle by shingle."""
 
@@ -240,9 +250,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * sizes))
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        bits = np.unpackbits(slots.value, bitorder="little")
+        wanted_only = (b.filter(pa.array(bits[b["slot"].to_numpy()].astype(bool))) for b in batches)
+        for part in slices(wanted_only, "text"):
             hashes, ends = _shingles(part["text"], size)
-            yield pa.record_batch([part["node"], pa.array([np.unique(hashes[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())], ["node", "set"])
+            yield pa.record_batch([part["id"], pa.array([np.unique(hashes[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())], ["id", "set"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,8 +268,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
 
     known = sets
     possible = cut_lineage(sides(pairs, "counts").select("a", "b", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long"))
-    wanted = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    known = texts.join(sets.join(wanted, "node").select("id", "node"), "id").select("node", "text").mapInArrow(shingle, "node long, set binary")
+    wanted = cut_lineage(sets.join(possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node"))
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS))
+    slots = texts.sparkSession.sparkContext.broadcast(_slot_filter(wanted.select(slot.alias("slot"))))
+    shingled = texts.filter("id IS NOT NULL").withColumn("slot", slot).mapInArrow(shingle, f"id {texts.schema['id'].dataType.simpleString()}, set binary")
+    known = shingled.join(wanted, "id").dropDuplicates(["node"]).select("node", "set")
     return cut_lineage(sides(possible, "set").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
@@ -275,16 +290,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = shingle_commonness(texts, size)
     rows = cut_lineage(describe_sets(texts, levels, percent, size))
-    one = F.min(F.struct("id", "n", "first", "counts")).alias("s")
-    sets = cut_lineage(rows.filter("node IS NOT NULL AND id IS NOT NULL").groupBy("node").agg(one).select("node", "s.*"))
-    leaders = cut_lineage(_leader_pairs(sets))
+    filled = rows.filter("node IS NOT NULL AND id IS NOT NULL")
+    owners = cut_lineage(filled.groupBy("node").agg(F.min("id").alias("id")))
+    leaders = cut_lineage(_leader_pairs(filled))
+    met = leaders.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = cut_lineage(filled.join(met.join(owners, "node"), ["node", "id"]).dropDuplicates(["node"]))
     links = _similar(leaders, sets, texts, percent, size)
     joined = connected_components(links)
-    met = leaders.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = met.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     rest = cut_lineage(_unconnected_pairs(sets, labels, percent))
     links = links.unionAll(_similar(rest, sets, texts, percent, size))
-    labels = sets.select("node", "id").join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = owners.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = cut_lineage(labels.select("node", "label").join(labels.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id"))
     found = rows.select("id", "node", F.col("n").alias("n_shingles")).join(smallest, "node", "left")
     return found.select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
