@@ -55,28 +55,28 @@ def with_center_distances(df: DataFrame, vec: str, centers: np.ndarray) -> DataF
     return df.withColumn("_d", _sq_distances(vec, centers))
 
 
-def _plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample."""
-    centers = [sample[rng.integers(len(sample))]]
+def _plus_plus(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding on a bounded sample of distinct vectors."""
+    centers = [sample[rng.choice(len(sample), p=weights / weights.sum())]]
     d2 = ((sample - centers[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        pick = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
+        mass = d2 * weights
+        pick = rng.choice(len(sample), p=mass / mass.sum())
         centers.append(sample[pick])
         d2 = np.minimum(d2, ((sample - sample[pick]) ** 2).sum(axis=1))
     return np.array(centers)
 
 
-def _local_lloyd(sample: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
+def _local_lloyd(sample: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> np.ndarray:
     """Lloyd steps on the driver-side sample, to start the full passes close to a fixed point."""
     for _ in range(max_iter):
         d = ((sample[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
         idx = np.argmin(d, axis=1)
         new = centers.copy()
         for c in range(len(centers)):
-            members = sample[idx == c]
-            if len(members):
-                new[c] = members.mean(axis=0)
+            own = idx == c
+            if own.any():
+                new[c] = np.average(sample[own], axis=0, weights=weights[own])
         if np.array_equal(new, centers):
             break
         centers = new
@@ -118,7 +118,7 @@ def _partial_sums(vec: str, dims: int, center_sets: list[np.ndarray]):
 
 
 def lloyd_many(
-    points: DataFrame, vec: str, dims: int, center_sets: list[np.ndarray], max_iter: int = 300, tol: float = 1e-12
+    points: DataFrame, vec: str, dims: int, center_sets: list[np.ndarray], tol: float = 1e-12
 ) -> tuple[list[np.ndarray], list[float]]:
     """Run Lloyd's algorithm for many center sets at once, to a stable partition.
 
@@ -131,7 +131,7 @@ def lloyd_many(
     sets = [c.copy() for c in center_sets]
     active = list(range(len(sets)))
     costs = [float("inf")] * len(sets)
-    for _ in range(max_iter + 1):
+    while active:
         fn = _partial_sums(vec, dims, [sets[s] for s in active])
         sub_off = np.concatenate([[0], np.cumsum([len(sets[s]) for s in active])]).astype(int)
         # Per-partition partial sums (partitions x centers rows) are added on
@@ -154,13 +154,12 @@ def lloyd_many(
                 total_cost += c_acc[slot]
                 if n_acc[slot] > 0:
                     new[c] = s_acc[slot] / n_acc[slot]
-            costs[s] = total_cost
-            if not np.allclose(new, sets[s], rtol=0.0, atol=tol):
+            # Every step that moves a point lowers the cost, so this ends.
+            if total_cost < costs[s] and not np.allclose(new, sets[s], rtol=0.0, atol=tol):
                 still.append(s)
+            costs[s] = total_cost
             sets[s] = new
         active = still
-        if not active:
-            break
     return sets, costs
 
 
@@ -172,32 +171,33 @@ def kmeans_sweep(
     n_init: int = 10,
     seed: int = 42,
     sample_size: int = 20000,
-    max_iter: int = 300,
 ) -> dict[int, tuple[np.ndarray, float]]:
     """Best-of-``n_init`` K-means for every k in ``ks``: {k: (sorted centers, inertia)}.
 
     Starts are k-means++ seeds drawn from a seeded sample of at most
-    ``sample_size`` points (a bounded, driver-sized summary), refined on
-    that sample; all starts of all k then iterate together on the full
+    ``sample_size`` distinct vectors weighted by their copies (a bounded,
+    driver-sized summary), refined on that sample; all starts of all k then iterate together on the full
     data, one Spark job per Lloyd step, until every partition is stable.
     """
     data = points.select(vec).cache()
     sample_rows = (
-        points.select(vec, seeded_hash(seed, "kmeans-init", F.to_json(F.col(vec))).alias("_h"))
+        points.groupBy(vec)
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_h", seeded_hash(seed, "kmeans-init", F.to_json(F.col(vec))))
         .orderBy("_h")
         .limit(sample_size)
         .collect()
     )
     sample = np.array([r[vec] for r in sample_rows], dtype=float).reshape(-1, dims)
+    weights = np.array([r["_n"] for r in sample_rows], dtype=float)
     rng = np.random.default_rng(seed)
-    distinct = len(np.unique(sample, axis=0)) if len(sample) else 0
     starts, owners = [], []
     for k in ks:
-        k_eff = max(1, min(k, distinct))
+        k_eff = max(1, min(k, len(sample)))
         for _ in range(n_init):
-            starts.append(_local_lloyd(sample, _plus_plus(sample, k_eff, rng)))
+            starts.append(_local_lloyd(sample, weights, _plus_plus(sample, weights, k_eff, rng)))
             owners.append(k)
-    final, costs = lloyd_many(data, vec, dims, starts, max_iter)
+    final, costs = lloyd_many(data, vec, dims, starts)
     out = {}
     for k in ks:
         best = min((i for i, o in enumerate(owners) if o == k), key=lambda i: (costs[i], i))
@@ -216,17 +216,9 @@ def kmeans(
     dims: int = 6,
     n_init: int = 10,
     seed: int = 42,
-    max_iter: int = 300,
 ) -> tuple[np.ndarray, float]:
     """Best-of-``n_init`` K-means centers (lexicographically sorted) and their inertia."""
-    return kmeans_sweep(points, [k], vec, dims, n_init, seed, max_iter=max_iter)[k]
-
-
-def kmeans_mllib(points: DataFrame, k: int, vec: str = "scaled", seed: int = 42, max_iter: int = 300) -> np.ndarray:
-    """A single MLlib K-means fit (k-means|| start), for callers that want MLlib's own solver."""
-    data = points.select(array_to_vector(vec).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(data)
-    return np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+    return kmeans_sweep(points, [k], vec, dims, n_init, seed)[k]
 
 
 def assign(points: DataFrame, centers: np.ndarray, vec: str = "scaled", out: str = "cluster") -> DataFrame:
@@ -274,7 +266,6 @@ def kmedoids(
     id_col: str = "point_id",
     seed: int = 42,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    max_swaps: int = 500,
     init_ids: list[int] | None = None,
 ) -> tuple[DataFrame, float, list[int]]:
     """Swap-optimal K-medoids: (labels, total distance, medoid ids sorted).
@@ -306,7 +297,7 @@ def kmedoids(
 
     medoids = vectors(ids)
     pairs = all_pairs(spark, blocks, blocks)
-    for _ in range(max_swaps):
+    while True:
         state = cut_lineage(_medoid_state(data, vec, medoids))
         deltas = apply_to_pairs(
             state.select("block", "id", vec),

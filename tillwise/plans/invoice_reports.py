@@ -173,32 +173,16 @@ GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def approx_customers_by_month(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 400
-) -> DataFrame:
+def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per month, exact for small months.
 
-    A HyperLogLog++ sketch per month is merged map-side, so memory per month
-    is fixed however many lines it holds (relative error about ``rsd``).
-    Months whose estimate is below ``exact_below`` are recounted exactly in
-    a second pass restricted to those months, which is cheap because they
-    are small; their list (one date per month) is the only driver state.
+    One pass: a sketch per month is merged map-side, so memory per month is
+    fixed however many lines it holds. The sketch starts sparse, which keeps
+    small months exact; large ones are within about one percent.
     """
-    valid = _clean(spark, tables_dir).select(month_end("invoice_ts").alias("month_end"), "customer_id")
-    approx = valid.groupBy("month_end").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx")
-    )
-    small = [r["month_end"] for r in approx.where(F.col("approx") < exact_below).select("month_end").collect()]
-    if not small:
-        return approx.select("month_end", F.col("approx").alias("customers"))
-    exact = (
-        valid.where(F.col("month_end").isin(small))
-        .groupBy("month_end")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return approx.join(exact, on="month_end", how="left").select(
-        "month_end", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("customers")
-    )
+    valid = _clean(spark, tables_dir).select(month_end("invoice_ts").alias("month_end"), F.col("customer_id").cast("long").alias("customer_id"))
+    sketches = valid.groupBy("month_end").agg(F.hll_sketch_agg("customer_id", 14).alias("sketch"))
+    return sketches.select("month_end", F.hll_sketch_estimate("sketch").alias("customers"))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:

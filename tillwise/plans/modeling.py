@@ -15,6 +15,7 @@ concurrent Spark jobs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -147,9 +148,14 @@ def _linear_prediction(table: DataFrame, w: np.ndarray, b: float) -> DataFrame:
     return pred
 
 
-def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True, with_cv: bool = True) -> RegressionRun:
-    """Fit the four regressors, score the holdout and cross-validate."""
-    table = model_table(spark, tables_dir)
+def regression_run(
+    spark: SparkSession, tables_dir: str, with_trees: bool = True, with_cv: bool = True, table: DataFrame | None = None, with_holdout: bool = True
+) -> RegressionRun:
+    """Fit the four regressors, score the holdout and cross-validate.
+
+    Without ``with_holdout`` only the fold models are fitted.
+    """
+    table = model_table(spark, tables_dir) if table is None else table
     stats, train_all = _linear_fits(table)
     alpha, scores = select_alpha(stats)
     lasso_w = linear.lasso(train_all, alpha)
@@ -175,7 +181,7 @@ def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True
         }
         # Every fit (full training rows and each fold) is an independent
         # Spark job sequence; running them concurrently overlaps their stages.
-        tasks = [(name, None) for name in makers]
+        tasks = [(name, None) for name in makers if with_holdout]
         if with_cv:
             tasks += [(name, f) for name in makers for f in range(FOLDS)]
 
@@ -187,22 +193,24 @@ def regression_run(spark: SparkSession, tables_dir: str, with_trees: bool = True
         with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_FITS)) as pool:
             fitted = dict(pool.map(fit, tasks))
         for name in makers:
-            model = fitted[(name, None)]
-            run.models[name] = model
-            parts.append(
-                learners.predict(model, test, "x").select(
-                    F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), "prediction"
+            if with_holdout:
+                run.models[name] = fitted[(name, None)]
+                parts.append(
+                    learners.predict(run.models[name], test, "x").select(
+                        F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), "prediction"
+                    )
                 )
-            )
             if with_cv:
-                scores = []
-                for f in range(FOLDS):
-                    held = train.where(F.col("fold") == f)
-                    scored = learners.predict(fitted[(name, f)], held, "x").select(
-                        F.lit(name).alias("model"), F.col("log_future_spent").alias("label"), "prediction"
+                held = [
+                    learners.predict(fitted[(name, f)], train.where(F.col("fold") == f), "x").select(
+                        F.lit(str(f)).alias("model"), F.col("log_future_spent").alias("label"), "prediction"
                     )
-                    scores.append(float(regression_metrics(scored).first()["r2"]))
-                run.cv[name] = scores
+                    for f in range(FOLDS)
+                ]
+                by_fold = {r["model"]: float(r["r2"]) for r in regression_metrics(reduce(DataFrame.unionByName, held)).collect()}
+                run.cv[name] = [by_fold[str(f)] for f in range(FOLDS) if str(f) in by_fold]
+    if not with_holdout:
+        return run
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
@@ -346,8 +354,8 @@ def _mlp_scores(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = True, models: tuple[str, ...] = tuple(CLASSIFIERS)) -> ClassificationRun:
-    table = model_table(spark, tables_dir)
+def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = True, models: tuple[str, ...] = tuple(CLASSIFIERS), table: DataFrame | None = None) -> ClassificationRun:
+    table = model_table(spark, tables_dir) if table is None else table
     train = table.where(~F.col("is_test"))
     test = table.where(F.col("is_test"))
     gamma = learners.kernel_gamma(train, "x", DIMS)
@@ -435,6 +443,30 @@ def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = Tru
     return ClassificationRun(table, preds, cv, platt_ab, kept)
 
 
+def fold_accuracies(table: DataFrame) -> dict[str, list[float]]:
+    """Accuracy of each classifier on every stratified fold, fitted on the other four."""
+    train = table.where(~F.col("is_test"))
+    rest = [train.where(F.col("sfold") != f) for f in range(FOLDS)]
+    held = [train.where(F.col("sfold") == f) for f in range(FOLDS)]
+
+    def scored(task: tuple[str, int]) -> DataFrame:
+        name, f = task
+        if name == "svm_rbf":
+            found = _svm_scores(*_svm(rest[f], learners.kernel_gamma(rest[f], "x", DIMS)), held[f]).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+        elif name == "mlp":
+            found = _mlp_scores(learners.mlp(rest[f], "x", "high_value", DIMS, seed=SEED), held[f])
+        else:
+            found = learners.knn_classify(rest[f], held[f], "x", "high_value", DIMS).join(held[f].select("customer_id", "high_value"), on="customer_id")
+        right = (F.col("prediction") == F.col("high_value")).cast("double")
+        return found.select(F.lit(name).alias("model"), F.lit(f).alias("fold"), right.alias("right"))
+
+    tasks = [(name, f) for name in CLASSIFIERS for f in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
+        rows = reduce(DataFrame.unionByName, pool.map(scored, tasks)).groupBy("model", "fold").agg(F.avg("right").alias("accuracy")).collect()
+    found = {(r["model"], r["fold"]): float(r["accuracy"]) for r in rows}
+    return {name: [found[name, f] for f in range(FOLDS) if (name, f) in found] for name in CLASSIFIERS}
+
+
 def _classification_table(spark: SparkSession, run: ClassificationRun) -> DataFrame:
     acc = {r["model"]: r["accuracy"] for r in accuracy(run.predictions).collect()}
     auc = {r["model"]: r["auc"] for r in roc_auc(run.predictions).collect()}
@@ -511,15 +543,16 @@ def svm_probability_calibration(spark: SparkSession, tables_dir: str) -> DataFra
 
 def cross_validated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and fold: R2 (regressors) or accuracy (classifiers), with mean and deviation."""
-    reg = regression_run(spark, tables_dir)
-    cls = classification_run(spark, tables_dir)
+    table = model_table(spark, tables_dir)
+    reg = regression_run(spark, tables_dir, table=table, with_holdout=False)
+    cls_scores = fold_accuracies(table)
     rows = []
     for name in REGRESSORS:
         scores = reg.cv.get(name, [])
         for f, s in enumerate(scores):
             rows.append((name, f, "r2", float(s), float(np.mean(scores)), float(np.std(scores))))
     for name in CLASSIFIERS:
-        scores = cls.cv.get(name, [])
+        scores = cls_scores.get(name, [])
         for f, s in enumerate(scores):
             rows.append((name, f, "accuracy", float(s), float(np.mean(scores)), float(np.std(scores))))
     return spark.createDataFrame(rows, "model string, fold int, metric string, score double, mean_score double, std_score double")
