@@ -39,6 +39,9 @@ FOLDS = 5
 # Independent fits run as concurrent Spark jobs; each tree fit may hold up to
 # maxMemoryInMB of split statistics, so concurrency stays bounded.
 MAX_CONCURRENT_FITS = 4
+# Networks and SVMs hold no such statistics.
+MAX_CONCURRENT_FOLDS = 8
+ROWS_PER_PARTITION = 20_000
 REGRESSORS = ["lasso", "ridge", "random_forest", "gradient_boosting"]
 CLASSIFIERS = ["svm_rbf", "knn_5", "mlp"]
 
@@ -80,7 +83,9 @@ def model_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
         F.coalesce("fold", F.lit(-1)).cast("int").alias("fold"),
         F.coalesce("sfold", F.lit(-1)).cast("int").alias("sfold"),
     )
-    return cut_lineage(out)
+    table = cut_lineage(out)
+    # Fits pass over these rows hundreds of times: few, well-filled partitions keep each pass short.
+    return table.coalesce(max(1, -(-table.count() // ROWS_PER_PARTITION)))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +466,7 @@ def fold_accuracies(table: DataFrame) -> dict[str, list[float]]:
         return found.select(F.lit(name).alias("model"), F.lit(f).alias("fold"), right.alias("right"))
 
     tasks = [(name, f) for name in CLASSIFIERS for f in range(FOLDS)]
-    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FOLDS) as pool:
         rows = reduce(DataFrame.unionByName, pool.map(scored, tasks)).groupBy("model", "fold").agg(F.avg("right").alias("accuracy")).collect()
     found = {(r["model"], r["fold"]): float(r["accuracy"]) for r in rows}
     return {name: [found[name, f] for f in range(FOLDS) if (name, f) in found] for name in CLASSIFIERS}
