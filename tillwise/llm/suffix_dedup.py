@@ -21,6 +21,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from tillwise.session import cut_lineage, ship_package
 
 from .texts import flat_bytes, letter_codes, mix, slices
 
-#: Bytes that an anchor covers.
-ANCHOR_BYTES = 32
+#: Bytes that an anchor covers. Fewer make longer stretches of one anchor, more make anchors rarer.
+ANCHOR_BYTES = 24
 #: Anchors, and bytes of stretches, that one task handles at once.
 _PART_ANCHORS, _PART_BYTES = 1_000_000, 4_000_000
 _SHARD_BYTES = 250_000
@@ -68,6 +69,15 @@ def _runs(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray,
     return first[inside], last[inside], anchors[first[inside]], text[inside]
 
 
+def _address(anchors: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that handles an anchor, and the 32 bits that tell it from others there.
+
+    Different anchors may share both; then a stretch is only compared in vain.
+    """
+    anchors = anchors.astype(np.uint64)
+    return ((anchors >> np.uint64(32)) % np.uint64(parts)).astype(np.int32), anchors.astype(np.uint32)
+
+
 def _suffix_order(text: np.ndarray) -> np.ndarray:
     """Order of all rotations of some different strings that each close with the end mark."""
     n, size = len(text), 7
@@ -138,17 +148,17 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
             keys, nodes = [], []
             for own in slices([part], "text"):
                 _, _, anchors, text = _runs(*flat_bytes(own["text"]), length)
-                keys.append(anchors.astype(np.uint64))
+                keys.append(anchors)
                 nodes.append(own["node"].to_numpy()[text])
-            keys, nodes = np.concatenate(keys), np.concatenate(nodes)
-            of = (keys % np.uint64(parts)).astype(np.int64)
+            nodes = np.concatenate(nodes)
+            of, keys = _address(np.concatenate(keys), parts)
             order = np.argsort(of, kind="stable")
             found, starts = np.unique(of[order], return_index=True)
             rows = [(keys[o].tobytes(), nodes[o].tobytes()) for o in np.split(order, starts[1:])] if len(order) else []
             yield pa.record_batch([pa.array(found, pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1))], ["part", "keys", "nodes"])
 
     def share(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, nodes = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("nodes", np.int64)))
+        keys, nodes = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("nodes", np.int64)))
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -162,23 +172,25 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(share, "node long, anchors binary").groupBy("node").agg(F.collect_list("anchors").alias("anchors"))
 
 
-def _repeats(texts: DataFrame, length: int) -> DataFrame:
+def _repeats(texts: DataFrame, anchors: DataFrame, length: int, text_col: str) -> DataFrame:
     """``id, node, spans``: ranges of bytes (pairs of 64-bit integers) that repeat a text with a smaller id."""
-    size = texts.agg(F.sum(F.aggregate("anchors", F.lit(0).cast("long"), lambda a, b: a + F.octet_length(b)))).first()[0] or 0
-    parts = 1 + int(size / 8 * (length + ANCHOR_BYTES) / _PART_BYTES)
+    size = anchors.agg(F.sum(F.aggregate("anchors", F.lit(0).cast("long"), lambda a, b: a + F.octet_length(b)))).first()[0] or 0
+    parts = 1 + int(size / 4 * (length + ANCHOR_BYTES) / _PART_BYTES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            raw, bounds = flat_bytes(part["text"])
+        searched = (b.filter(pc.is_valid(b["_anchors"])) for b in batches)
+        for part in slices(searched, text_col):
+            raw, bounds = flat_bytes(part[text_col])
             first, last, anchors, text = _runs(raw, bounds, length)
-            known = [np.frombuffer(b"".join(a), np.uint64) for a in part["anchors"].to_pylist()]
-            kept = np.isin(anchors ^ mix(text.astype(np.uint64)), np.concatenate([a ^ mix(np.array([k], np.uint64)) for k, a in enumerate(known)]))
-            first, last, anchors, text = first[kept], last[kept], anchors[kept], text[kept]
+            of, codes = _address(anchors, parts)
+            known = [np.frombuffer(b"".join(a), np.uint32) + (np.int64(k) << 32) for k, a in enumerate(part["_anchors"].to_pylist())]
+            kept = np.isin(codes + (text << 32), np.concatenate(known))
+            first, last, of, codes, text = first[kept], last[kept], of[kept], codes[kept], text[kept]
             data = raw.tobytes()
             strings = [data[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
             at = pa.array(text)
             yield pa.record_batch(
-                [pa.array((anchors % np.uint64(parts)).astype(np.int32)), pa.array(anchors.astype(np.int64)), part["id"].take(at), part["node"].take(at), pa.array(first - bounds[text]), pa.array(strings, pa.binary())],
+                [pa.array(of), pa.array(codes.view(np.int32)), part["_id"].take(at), part["_node"].take(at), pa.array(first - bounds[text]), pa.array(strings, pa.binary())],
                 ["part", "anchor", "id", "node", "start", "string"],
             )
 
@@ -205,7 +217,7 @@ def _repeats(texts: DataFrame, length: int) -> DataFrame:
                 spans.setdefault((own, node), []).extend((start + a, start + b + length - 1) for a, b in edges.reshape(-1, 2).tolist())
         return pa.table({"id": pa.array([k[0] for k in spans], pa.int64()), "node": pa.array([k[1] for k in spans], pa.int64()), "spans": pa.array([np.array(v, np.int64).tobytes() for v in spans.values()], pa.binary())})
 
-    rows = texts.select("id", "node", "text", "anchors").mapInArrow(cut, "part int, anchor long, id long, node long, start long, string binary")
+    rows = texts.join(anchors.toDF("_id", "_node", "_anchors"), ["_id", "_node"], "left").mapInArrow(cut, "part int, anchor int, id long, node long, start long, string binary")
     return rows.groupBy("part").applyInArrow(find, "id long, node long, spans binary")
 
 
@@ -227,13 +239,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     owners = ids.groupBy("node").agg(F.min("id").alias("first"))
     # Of equal texts only the first is searched; the others go whole.
     copies = ids.join(owners, "node").filter((F.col("id") > F.col("first")) & (F.col("size") >= length)).distinct()
-    anchors = cut_lineage(_shared_anchors(texts, length).join(owners, "node").select("node", F.col("first").alias("id"), "anchors"))
-    spans = _repeats(texts.join(anchors, ["id", "node"]), length).groupBy("id", "node").agg(F.collect_list("spans").alias("spans"))
-    found = cut_lineage(copies.select("id", "node", F.col("size").alias("whole"), F.array().cast("array<binary>").alias("spans")).unionByName(spans.withColumn("whole", F.lit(0).cast("long"))))
-
+    anchors = cut_lineage(_shared_anchors(texts, length).join(owners, "node").select(F.col("first").alias("id"), "node", "anchors"))
+    # The texts are shuffled once: the search and the cut below read the same exchange, so both take all columns and all rows.
     added = ["n_bytes", "removed_spans", "kept_sha256"]
     columns = [c for c in docs.columns if c not in added]
     names = [*columns, *added]
+    keyed = docs.select(*columns, F.col(id_col).cast("long").alias("_id"), node.alias("_node")).repartition("_id", "_node")
+    spans = _repeats(keyed, anchors, length, text_col).groupBy("id", "node").agg(F.collect_list("spans").alias("spans"))
+    found = copies.select("id", "node", F.col("size").alias("whole"), F.array().cast("array<binary>").alias("spans")).unionByName(spans.withColumn("whole", F.lit(0).cast("long")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
@@ -256,7 +269,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             new["removed_spans"] = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
             yield pa.record_batch([new[c] if c in new else part[c] for c in names], names)
 
-    joined = docs.select(*columns, F.col(id_col).cast("long").alias("_id"), node.alias("_node"))
-    joined = joined.join(found.toDF("_id", "_node", "_whole", "_spans"), ["_id", "_node"], "left").select(*columns, "_whole", "_spans")
+    joined = keyed.join(found.toDF("_id", "_node", "_whole", "_spans"), ["_id", "_node"], "left").select(*columns, "_whole", "_spans")
     schema = docs.select(*columns).withColumns({"n_bytes": F.lit(0).cast("long"), "removed_spans": F.lit(None).cast("array<struct<start:long,stop:long>>"), "kept_sha256": F.lit(None).cast("string")}).schema
     return joined.mapInArrow(cut, schema)
