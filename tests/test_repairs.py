@@ -20,6 +20,16 @@ def test_equal_points_are_cut_as_one_cluster(spark):
     assert cut_tree(ward_tree(points), 4).select("cluster").distinct().count() == 1
 
 
+def test_many_equal_points_merge_in_few_rounds(spark):
+    rows = [(i, [0.1 * (i % 500 == 7)] * 6) for i in range(1000)]
+    points = spark.createDataFrame(rows, "point_id long, scaled array<double>")
+    tree = ward_tree(points, local_limit=50)
+    heights = [r["height"] for r in tree.tree.orderBy("step").collect()]
+    assert len(tree.rounds) <= 6
+    assert heights[:998] == [0.0] * 998
+    assert heights[998] == pytest.approx((2 * 2 * 998 / 1000) ** 0.5 * 0.1 * 6**0.5)
+
+
 def test_kmeans_finds_rare_vectors_among_copies(spark):
     rows = [(i, [float(max(0, i - 95))] * 6) for i in range(100)]
     points = spark.createDataFrame(rows, "point_id long, scaled array<double>")
