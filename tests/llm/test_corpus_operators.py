@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm.jaccard_join import near_duplicates
+from tillwise.llm.jaccard_join import _unconnected_pairs, describe_sets, near_duplicates, shingle_commonness
 from tillwise.llm.mixing import mix_documents
 from tillwise.llm.neighbour_graph import build_index, search_index
 from tillwise.llm.packing import pack_sequences, token_pieces
@@ -67,6 +67,28 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert any(k != v for k, v in label.items())
 
 
+@pytest.mark.parametrize("crowd", [50, 16_384])
+def test_boilerplate_does_not_pair_all_texts(spark, crowd):
+    rng = random.Random(9)
+
+    def own(n: int) -> str:
+        return " ".join(f"w{rng.random()}" for _ in range(n))
+
+    template = own(160)
+    rows = [(k, f"{template} {own(40)}") for k in range(300)]
+    rows += [(1000 + k, f"{rows[k][1]} {own(3)}") for k in range(20)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    sets = describe_sets(texts, shingle_commonness(texts), 75).cache()
+    found = _unconnected_pairs(sets, sets.select("node", F.col("node").alias("label")), 75, crowd).collect()
+    ids = {r["node"]: r["id"] for r in sets.collect()}
+    pairs = {tuple(sorted((ids[r["a"]], ids[r["b"]]))) for r in found}
+    assert {(k, 1000 + k) for k in range(20)} <= pairs
+    assert len(pairs) < 1000
+    # Near copies that are connected already meet only the one text that is not.
+    labels = sets.select("node", F.when(F.col("id") == 7, 1).otherwise(0).cast("long").alias("label"))
+    assert all(7 in (ids[r["a"]], ids[r["b"]]) for r in _unconnected_pairs(sets, labels, 75, crowd).collect())
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     data = {k: t.encode() for k, t in sorted(texts.items())}
     seen, spans = {}, {}

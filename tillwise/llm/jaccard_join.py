@@ -14,6 +14,10 @@ compared only with one leader per shared shingle: the text without rare
 shingles of its own, which in a group of near copies is the one that the others
 resemble. That joins large groups at little cost. The R-trees then look for
 pairs that are still unconnected.
+
+The place of the first shingle that two texts share also bounds how much they
+share: nothing before it is common. So texts that hold the same boilerplate but
+too much text of their own are told apart without comparing them in pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ _SLOT_BITS, _BLOCKS = 18, 64
 _FILTER_BITS = 24
 #: Shingle entries that one task matches at once.
 _PART_ENTRIES = 1_000_000
+#: Texts with the same shingle that one task matches at once; more are dealt out in pairs of blocks.
+CROWD = 16_384
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,16 +87,16 @@ def _group_counts(keys: np.ndarray) -> bytes:
     return np.minimum(counts, _MOST).astype(np.uint8).tobytes()
 
 
-def _vectors(counts: Iterable[bytes]) -> np.ndarray:
+def _vectors(counts: Iterable[bytes], groups: int = GROUPS) -> np.ndarray:
     """Count vectors as rows; a count too large for a byte bounds nothing."""
-    found = np.frombuffer(b"".join(counts), np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    found = np.frombuffer(b"".join(counts), np.uint8).reshape(-1, groups).astype(np.int32)
     found[found == _MOST] = 1 << 20
     return found
 
 
 def _may_match(points: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether the summed smaller counts of points i and j allow the wanted similarity."""
-    step, found = 65_536, np.zeros(len(i), bool)
+    step, found = (1 << 22) // points.shape[1], np.zeros(len(i), bool)
     for k in range(0, len(i), step):
         a, b = i[k : k + step], j[k : k + step]
         found[k : k + step] = (100 + percent) * np.minimum(points[a], points[b]).sum(axis=1) >= percent * (sizes[a] + sizes[b])
@@ -151,78 +157,161 @@ def _leader_pairs(sets: DataFrame) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(lead, "a long, b long").distinct()
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+def _places(n: int, firsts: int) -> np.ndarray:
+    """Where the first shingles of a text with ``n`` stand, in a byte each."""
+    return (np.arange(firsts) * _MOST // n).astype(np.uint8)
+
+
+def _reach(n: np.ndarray | int, places: np.ndarray, percent: int) -> np.ndarray:
+    """The largest set that can be similar to one of ``n`` if they share nothing before these places."""
+    before = -(-places.astype(np.int64) * n // _MOST)
+    return (100 + percent) * (n - before) // percent - n
+
+
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reach: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of points with different labels whose counts allow the wanted similarity.
 
-    An R-tree packed by size: each level's boxes hold the largest counts and
-    the smallest size below them. Pairs of boxes are followed only while their
-    bound on the overlap suffices.
+    An R-tree packed by label, where many points have the same, and by size.
+    Each level's boxes hold the largest counts, the smallest size, the largest
+    reach and the range of labels below them. Pairs of boxes are followed only
+    while these allow a pair. If there are points of two sides, only pairs
+    across are looked for.
     """
-
-    order = np.argsort(sizes, kind="stable")
-    levels = [(points[order], sizes[order])]
+    _, of, members = np.unique(labels, return_inverse=True, return_counts=True)
+    order = np.lexsort((sizes, np.where(members[of] > FANOUT, labels, -1), sides))
+    if sides.min() == sides.max():
+        sides = np.arange(len(sides))
+    levels = [tuple(x[order] for x in (points, sizes, reach, labels, labels, sides, sides))]
+    merge = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
     while len(levels[-1][1]) > FANOUT:
         at = np.arange(0, len(levels[-1][1]), FANOUT)
-        levels.append((np.maximum.reduceat(levels[-1][0], at), np.minimum.reduceat(levels[-1][1], at)))
-    i, j = np.triu_indices(len(levels[-1][1]))
-    for depth in range(len(levels) - 1, -1, -1):
-        kept = _may_match(*levels[depth], i, j, percent)
+        levels.append(tuple(how.reduceat(x, at) for how, x in zip(merge, levels[-1], strict=True)))
+
+    def follow(depth: int, i: np.ndarray, j: np.ndarray) -> Iterator[np.ndarray]:
+        most, least, far, *ranges = levels[depth]
+        kept = (least[i] <= far[j]) & (least[j] <= far[i])
+        for low, high in (ranges[:2], ranges[2:]):
+            kept &= (low[i] != high[j]) | (low[j] != high[i])
+        i, j = i[kept], j[kept]
+        kept = _may_match(most, least, i, j, percent)
         i, j = i[kept], j[kept]
-        if depth:
-            n = len(levels[depth - 1][1])
-            below = np.arange(FANOUT)
-            i, j = (np.repeat(i * FANOUT, FANOUT**2) + np.tile(np.repeat(below, FANOUT), len(i)), np.repeat(j * FANOUT, FANOUT**2) + np.tile(below, FANOUT * len(j)))
-            kept = (i < n) & (j < n) & (i <= j)
-            i, j = i[kept], j[kept]
-    i, j = order[i], order[j]
-    apart = labels[i] != labels[j]
-    return np.stack([i[apart], j[apart]], axis=1)
-
-
-def _unconnected_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+        if not depth:
+            yield np.stack([order[i], order[j]], axis=1)
+            return
+        n, below = len(levels[depth - 1][1]), np.arange(FANOUT)
+        for k in range(0, len(i), FANOUT**2):
+            a, b = np.broadcast_arrays((i[k : k + FANOUT**2, None] * FANOUT + below)[:, :, None], (j[k : k + FANOUT**2, None] * FANOUT + below)[:, None, :])
+            inside = (a < n) & (b < n) & (a <= b)
+            yield from follow(depth - 1, a[inside], b[inside])
+
+    return np.concatenate([np.zeros((0, 2), np.int64), *follow(len(levels) - 1, *np.triu_indices(len(levels[-1][1])))])
+
+
+def _crowds(sets: DataFrame, percent: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """First shingles of more than ``crowd`` nodes, in order, and into how many blocks to deal these.
+
+    There are no blocks where all nodes are connected, where none can be
+    similar, or where a rarer shingle has the same nodes.
+    """
+    level = np.uint64(4 * np.log2(1 + crowd))
+
+    def common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, rows, leads = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for row, (first, n) in enumerate(zip(batch["first"].to_pylist(), batch["n"].to_pylist(), strict=True)):
+                keys = np.frombuffer(first, np.uint64)
+                if keys[-1] >> np.uint64(56) >= level:
+                    at = np.flatnonzero(keys >> np.uint64(56) >= level)
+                    found.append(keys[at])
+                    rows.append(np.full(len(at), row))
+                    leads.append(_reach(n, _places(n, len(keys)), percent)[at] >= n)
+            at = pa.array(np.concatenate(rows))
+            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), batch["node"].take(at), batch["label"].take(at), pa.array(np.concatenate(leads))], ["key", "node", "label", "leads"])
+
+    rows = sets.select("node", "label", "n", "first").mapInArrow(common, "key long, node long, label long, leads boolean")
+    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).cast("string")
+    found = rows.groupBy("key").agg(F.count("*").alias("n"), members.alias("members"), (F.max("leads") & (F.min("label") != F.max("label"))).alias("open")).filter(F.col("n") > crowd).toPandas()
+    found = found.assign(key=found["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
+    searched = found["open"].to_numpy(bool) & ~found.duplicated(["n", "members"]).to_numpy()
+    return found["key"].to_numpy(np.uint64), np.where(searched, -(-found["n"].to_numpy(np.int64) // crowd), 0)
+
+
+def _unconnected_pairs(sets: DataFrame, labels: DataFrame, percent: int, crowd: int = CROWD) -> DataFrame:
     """Pairs of nodes in different components that share a first shingle and may be similar."""
     sets = sets.join(labels, "node")
     parts = _parts(sets)
+    crowded, blocks = _crowds(sets, percent, crowd)
+    begins = parts + np.cumsum(blocks**2) - blocks**2
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, part_of, own = [], [], []
-            coarse = _vectors(batch["counts"].to_pylist()).reshape(batch.num_rows, TREE_GROUPS, -1).sum(axis=2, dtype=np.int32)
-            for row, first in enumerate(batch["first"].to_pylist()):
+            rows, part_of, own, places, sides, counts = [], [], [], [], [], []
+            whole = batch["counts"].to_pylist()
+            coarse = np.minimum(_vectors(whole).reshape(batch.num_rows, TREE_GROUPS, -1).sum(axis=2), _MOST).astype(np.uint8)
+
+            def add(row: int, part: int, keys: np.ndarray, at: np.ndarray, side: int, vector: bytes) -> None:
+                for column, value in zip((rows, part_of, own, places, sides, counts), (row, part, keys.tobytes(), at.tobytes(), side, vector), strict=True):
+                    column.append(value)
+
+            for row, (first, n, node) in enumerate(zip(batch["first"].to_pylist(), batch["n"].to_pylist(), batch["node"].to_pylist(), strict=True)):
                 keys = np.frombuffer(first, np.uint64)
+                place = _places(n, len(keys))
+                if len(crowded):
+                    at = np.minimum(np.searchsorted(crowded, keys), len(crowded) - 1)
+                    full = crowded[at] == keys
+                    for k in np.flatnonzero(full):
+                        size, begin = int(blocks[at[k]]), int(begins[at[k]])
+                        mine = node % size if size else 0
+                        for other in range(size):  # every pair of blocks meets in one part
+                            add(row, begin + min(mine, other) * size + max(mine, other), keys[k : k + 1], place[k : k + 1], int(mine > other), whole[row])
+                    keys, place = keys[~full], place[~full]
                 part = mix(keys) % np.uint64(parts)
                 for p in np.unique(part):
-                    rows.append(row)
-                    part_of.append(int(p))
-                    own.append(keys[part == p].tobytes())
+                    add(row, int(p), keys[part == p], place[part == p], 0, coarse[row].tobytes())
             at = pa.array(rows, pa.int64())
-            yield pa.record_batch([pa.array(part_of, pa.int32()), pa.array(own, pa.binary()), *(c.take(at) for c in (batch["node"], batch["label"], batch["n"], pa.array([p.tobytes() for p in coarse], pa.binary())))], ["part", "keys", "node", "label", "n", "counts"])
+            yield pa.record_batch(
+                [pa.array(part_of, pa.int64()), pa.array(own, pa.binary()), pa.array(places, pa.binary()), pa.array(sides, pa.int32()), *(c.take(at) for c in (batch["node"], batch["label"], batch["n"])), pa.array(counts, pa.binary())],
+                ["part", "keys", "places", "side", "node", "label", "n", "counts"],
+            )
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         first = rows["keys"].to_pylist()
         keys, of = np.frombuffer(b"".join(first), np.uint64), np.repeat(np.arange(len(first)), [len(f) // 8 for f in first])
-        points = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, TREE_GROUPS)
-        nodes, labels, sizes = (rows[c].to_numpy() for c in ("node", "label", "n"))
+        if key[0].as_py() < parts:
+            points = whole = _vectors(rows["counts"].to_pylist(), TREE_GROUPS)
+        else:
+            whole = _vectors(rows["counts"].to_pylist())
+            points = whole.reshape(len(whole), TREE_GROUPS, -1).sum(axis=2, dtype=np.int32)
+        nodes, labels, sizes, sides = (rows[c].to_numpy() for c in ("node", "label", "n", "side"))
+        reach = _reach(sizes[of], np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint8), percent)
         order = np.argsort(keys, kind="stable")
-        keys, of = keys[order], of[order]
+        keys, of, reach = keys[order], of[order], reach[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         several = np.minimum.reduceat(labels[of], starts) != np.maximum.reduceat(labels[of], starts)
+        several &= np.logical_or.reduceat(reach >= sizes[of], starts)  # of two similar texts, the smaller one reaches its own size
         starts, ends = starts[several], np.append(starts[1:], len(keys))[several]
         found = [np.zeros((0, 2), np.int64)]
         for n in range(2, FANOUT + 1):  # groups that are a single leaf
-            members = of[starts[ends - starts == n][:, None] + np.arange(n)]
-            i, j = np.triu_indices(n, 1)
-            found.append(np.stack([members[:, i].ravel(), members[:, j].ravel()], axis=1))
+            members = starts[ends - starts == n][:, None] + np.arange(n)
+            i, j = (members[:, k].ravel() for k in np.triu_indices(n, 1))
+            near = (sizes[of[i]] <= reach[j]) & (sizes[of[j]] <= reach[i])
+            found.append(np.stack([of[i[near]], of[j[near]]], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         pairs = pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]]
         found = [pairs[_may_match(points, sizes, *pairs.T, percent)]]
-        large = {of[s:e].tobytes() for s, e in zip(starts, ends, strict=True) if e - s > FANOUT}
-        for at in (np.frombuffer(own, np.int64) for own in large):
-            found.append(at[tree_pairs(points[at], sizes[at], labels[at], percent)])
-        pairs = np.unique(np.sort(nodes[np.concatenate(found)], axis=1), axis=0)
+        large: dict[bytes, np.ndarray] = {}
+        for s, e in zip(starts, ends, strict=True):
+            if e - s > FANOUT:
+                own = of[s:e].tobytes()
+                large[own] = np.maximum(large.get(own, 0), reach[s:e])
+        for own, far in large.items():
+            at = np.frombuffer(own, np.int64)
+            found.append(at[tree_pairs(points[at], sizes[at], labels[at], far, sides[at], percent)])
+        pairs = np.concatenate(found)
+        pairs = np.unique(np.sort(nodes[pairs[_may_match(whole, sizes, *pairs.T, percent)]], axis=1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    dealt = sets.mapInArrow(deal, "part int, keys binary, node long, label long, n long, counts binary")
+    dealt = sets.mapInArrow(deal, "part long, keys binary, places binary, side int, node long, label long, n long, counts binary")
     return dealt.groupBy("part").applyInArrow(search, "a long, b long").distinct()
 
 
