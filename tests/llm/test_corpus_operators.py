@@ -17,7 +17,7 @@ from tillwise.llm.neighbour_graph import build_index, search_index
 from tillwise.llm.packing import pack_sequences, token_pieces
 from tillwise.llm.preferences import format_preferences
 from tillwise.llm.quality import fit_quality, score_quality
-from tillwise.llm.suffix_dedup import remove_repeats
+from tillwise.llm.suffix_dedup import _shared_anchors, remove_repeats
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 from tillwise.llm.vectors import usable_vectors
@@ -89,7 +89,8 @@ def test_boilerplate_does_not_pair_all_texts(spark, crowd):
     assert all(7 in (ids[r["a"]], ids[r["b"]]) for r in _unconnected_pairs(sets, labels, 75, crowd).collect())
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [3, 10_000])
+def test_repeated_passages_equal_brute_force(docs, texts, crowd):
     data = {k: t.encode() for k, t in sorted(texts.items())}
     seen, spans = {}, {}
     for k, d in data.items():
@@ -101,7 +102,7 @@ def test_repeated_passages_equal_brute_force(docs, texts):
             if seen[d[i : i + 50]] < k:
                 gone[i + 1 : i + 51] = True
         spans[k] = [tuple(s) for s in np.flatnonzero(np.diff(gone)).reshape(-1, 2).tolist()]
-    rows = remove_repeats(docs).filter("doc_id IS NOT NULL").collect()
+    rows = remove_repeats(docs, crowd=crowd).filter("doc_id IS NOT NULL").collect()
     assert {r["doc_id"]: [tuple(s) for s in r["removed_spans"]] for r in rows} == spans
     assert any(spans.values())
     for r in rows:
@@ -109,6 +110,16 @@ def test_repeated_passages_equal_brute_force(docs, texts):
             assert (r["text"] or "") == texts[r["doc_id"]]
 
 
+def test_copies_add_no_anchors(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 60)
+    rows = [(k, passage) for k in range(500)] + [(500 + k, f"{sentence(rng, 30)} {passage}") for k in range(40)]
+    texts = spark.createDataFrame(rows, "node long, text string").withColumn("node", F.xxhash64("text")).repartition(2)
+    found = {r["node"]: np.frombuffer(b"".join(r["anchors"]), np.uint32) for r in _shared_anchors(texts, 50, 30).collect()}
+    assert len(found.pop(None)) > 0
+    assert len(found) == 41 and all(len(own) == len(set(own)) for own in found.values())
+
+
 def test_token_counts_equal_the_library(docs, texts):
     import sentencepiece
 

@@ -4,7 +4,9 @@ A byte goes if some string of the given length that covers it also starts in a
 document with a smaller id. Equal strings have the same anchor, the smallest
 hash among their short substrings. So documents first exchange only anchors;
 stretches whose anchor occurs in several documents are then brought together by
-anchor, and everything else takes no further part.
+anchor, and everything else takes no further part. Where very many texts share
+an anchor, as with boilerplate, no task could hold all stretches; their strings
+are matched one by one, by hash, which Spark spreads over all tasks.
 
 Each task sorts the suffixes of its stretches shard by shard. The shards'
 transforms are merged by refining their interleaving: every round orders all
@@ -34,18 +36,27 @@ ANCHOR_BYTES = 24
 #: Anchors, and bytes of stretches, that one task handles at once.
 _PART_ANCHORS, _PART_BYTES = 1_000_000, 4_000_000
 _SHARD_BYTES = 250_000
+#: Texts with the same anchor whose stretches one task still brings together.
+CROWD = 10_000
+#: Repeated strings up to this number are sent to all tasks rather than shuffled.
+_SENT_STRINGS = 500_000
 _BYTES = letter_codes([], fold_case=False)
 _END = 255  # no UTF-8 text has this byte
 
 
-def window_anchors(raw: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the ``length`` bytes that start at each place (texts end to end)."""
+def _string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes that start at each place."""
     hashes, size = _BYTES[raw], 1
-    while size < ANCHOR_BYTES:
-        step = min(size, ANCHOR_BYTES - size)
+    while size < length:
+        step = min(size, length - size)
         hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[step:]
         size += step
-    least, width, size = mix(hashes), length - ANCHOR_BYTES + 1, 1
+    return mix(hashes)
+
+
+def window_anchors(raw: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of the ``length`` bytes that start at each place (texts end to end)."""
+    least, width, size = _string_hashes(raw, ANCHOR_BYTES), length - ANCHOR_BYTES + 1, 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
@@ -138,41 +149,115 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[
     return [found[e - len(s) - 1 : e - length] for s, e in zip(strings, ends, strict=True)]
 
 
-def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``node, anchors``: the anchors of each distinct text that other texts have as well."""
+def _shared_anchors(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``node, anchors``: the anchors of each distinct text that other texts have as well.
+
+    The row with a null node lists the anchors of more than ``crowd`` texts.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + int(2 * size / (length - ANCHOR_BYTES + 2) / _PART_ANCHORS)
+    plain, counted, sure = range(3)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a task deals each distinct text once
         for part in slices(batches, "text", 1 << 22):
-            keys, nodes = [], []
-            for own in slices([part], "text"):
+            new = [not (node in seen or seen.add(node)) for node in part["node"].to_pylist()]
+            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for own in slices([part.filter(pa.array(new, pa.bool_()))], "text"):
                 _, _, anchors, text = _runs(*flat_bytes(own["text"]), length)
-                keys.append(anchors)
+                keys.append(anchors.astype(np.uint64))
                 nodes.append(own["node"].to_numpy()[text])
-            nodes = np.concatenate(nodes)
-            of, keys = _address(np.concatenate(keys), parts)
-            order = np.argsort(of, kind="stable")
-            found, starts = np.unique(of[order], return_index=True)
-            rows = [(keys[o].tobytes(), nodes[o].tobytes()) for o in np.split(order, starts[1:])] if len(order) else []
-            yield pa.record_batch([pa.array(found, pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1))], ["part", "keys", "nodes"])
+            keys, nodes = np.concatenate(keys), np.concatenate(nodes)
+            if not len(keys):
+                continue
+            order = np.lexsort((nodes, keys))
+            keys, nodes = keys[order], nodes[order]
+            other = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
+            keys, nodes = keys[other], nodes[other]
+            # Two texts prove that an anchor is shared. They stand for the others here, which need no proof and go anywhere.
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            members = np.diff(np.append(starts, len(keys)))
+            kind = np.where(np.repeat(members, members) > 2, sure, plain)
+            kind[starts] = plain
+            last = (starts + members - 1)[members > 2]
+            kind[last] = counted
+            weights = np.ones(len(keys), np.int64)
+            weights[last] = members[members > 2] - 1
+            of, codes = _address(keys, parts)
+            of = np.where(kind == sure, mix(nodes.view(np.uint64)) % np.uint64(parts), of).astype(np.int32)
+            order = np.argsort(of * np.int64(3) + kind, kind="stable")
+            found, starts = np.unique((of * np.int64(3) + kind)[order], return_index=True)
+            rows = [(codes[o].tobytes(), nodes[o].tobytes(), weights[o].tobytes() if k % 3 == counted else None) for k, o in zip(found, np.split(order, starts[1:]), strict=True)]
+            yield pa.record_batch(
+                [pa.array((found // 3).astype(np.int32)), pa.array((found % 3).astype(np.int32)), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(3))],
+                ["part", "kind", "keys", "nodes", "weights"],
+            )
 
     def share(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, nodes = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("nodes", np.int64)))
-        order = np.argsort(keys)
+        def entries(kinds: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            own = rows.filter(pc.is_in(rows["kind"], pa.array(kinds, pa.int32())))
+            keys, nodes = (np.frombuffer(b"".join(own[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("nodes", np.int64)))
+            weights = [np.ones(len(k) // 4, np.int64) if w is None else np.frombuffer(w, np.int64) for k, w in zip(own["keys"].to_pylist(), own["weights"].to_pylist(), strict=True)]
+            return keys, nodes, np.concatenate([np.zeros(0, np.int64), *weights])
+
+        keys, nodes, weights = entries([plain, counted])
+        crowded = np.zeros(0, np.uint32)
+        if len(keys):
+            order = np.argsort(keys)
+            keys, nodes = keys[order], nodes[order]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            crowded = keys[starts[np.add.reduceat(weights[order], starts) > crowd]]
+            several = np.repeat(np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts), np.diff(np.append(starts, len(keys))))
+            keys, nodes = keys[several], nodes[several]
+        known = entries([sure])
+        keys, nodes = np.concatenate([keys, known[0]]), np.concatenate([nodes, known[1]])
+        order = np.lexsort((keys, nodes))
         keys, nodes = keys[order], nodes[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = np.repeat(np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts), np.diff(np.append(starts, len(keys))))
-        keys, nodes = keys[several], nodes[several]
-        order = np.argsort(nodes, kind="stable")
-        found, starts = np.unique(nodes[order], return_index=True)
-        return pa.table({"node": found, "anchors": pa.array([keys[o].tobytes() for o in np.split(order, starts[1:])] if len(order) else [], pa.binary())})
-
-    dealt = texts.select("node", "text").mapInArrow(deal, "part int, keys binary, nodes binary")
+        other = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])[: len(keys)]
+        keys, nodes = keys[other], nodes[other]
+        found, starts = np.unique(nodes, return_index=True)
+        anchors = [k.tobytes() for k in np.split(keys, starts[1:])] if len(keys) else []
+        if len(crowded):
+            found, anchors = [*found.tolist(), None], [*anchors, crowded.tobytes()]
+        return pa.table({"node": pa.array(found, pa.int64()), "anchors": pa.array(anchors, pa.binary())})
+
+    dealt = texts.select("node", "text").mapInArrow(deal, "part int, kind int, keys binary, nodes binary, weights binary")
     return dealt.groupBy("part").applyInArrow(share, "node long, anchors binary").groupBy("node").agg(F.collect_list("anchors").alias("anchors"))
 
 
-def _repeats(texts: DataFrame, anchors: DataFrame, length: int, text_col: str) -> DataFrame:
+def _crowded_repeats(searched: DataFrame, crowded: np.ndarray, length: int, text_col: str) -> DataFrame:
+    """``id, node, spans`` of the strings that have a crowded anchor."""
+
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices((b.filter(pc.is_valid(b["_anchors"])) for b in batches), text_col):
+            raw, bounds = flat_bytes(part[text_col])
+            first, last, anchors, text = _runs(raw, bounds, length)
+            kept = np.isin(anchors.astype(np.uint64).astype(np.uint32), crowded)
+            if not kept.any():
+                continue
+            first, text, sizes = first[kept], text[kept], (last - first + 1)[kept]
+            at = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+            text, codes = np.repeat(text, sizes), np.repeat(anchors[kept].astype(np.uint64).astype(np.uint32).view(np.int32), sizes)
+            rows = pa.array(text)
+            yield pa.record_batch(
+                [pa.array(codes), pa.array(_string_hashes(raw, length)[at].view(np.int64)), part["_id"].take(rows), part["_node"].take(rows), pa.array(at - bounds[text])],
+                ["anchor", "string", "id", "node", "start"],
+            )
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [np.add.outer(np.array(own, np.int64), [0, length]).tobytes() for own in batch["starts"].to_pylist()]
+            yield pa.record_batch([batch["id"], batch["node"], pa.array(spans, pa.binary())], ["id", "node", "spans"])
+
+    rows = searched.mapInArrow(strings, "anchor int, string long, id long, node long, start long")
+    owners = cut_lineage(rows.groupBy("anchor", "string").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last"))
+    if owners.count() <= _SENT_STRINGS:
+        owners = F.broadcast(owners)
+    found = rows.join(owners, ["anchor", "string"]).filter("first < id").groupBy("id", "node").agg(F.collect_list("start").alias("starts"))
+    return found.mapInArrow(join, "id long, node long, spans binary")
+
+
+def _repeats(texts: DataFrame, anchors: DataFrame, crowded: np.ndarray, length: int, text_col: str) -> DataFrame:
     """``id, node, spans``: ranges of bytes (pairs of 64-bit integers) that repeat a text with a smaller id."""
     size = anchors.agg(F.sum(F.aggregate("anchors", F.lit(0).cast("long"), lambda a, b: a + F.octet_length(b)))).first()[0] or 0
     parts = 1 + int(size / 4 * (length + ANCHOR_BYTES) / _PART_BYTES)
@@ -184,7 +269,7 @@ def _repeats(texts: DataFrame, anchors: DataFrame, length: int, text_col: str) -
             first, last, anchors, text = _runs(raw, bounds, length)
             of, codes = _address(anchors, parts)
             known = [np.frombuffer(b"".join(a), np.uint32) + (np.int64(k) << 32) for k, a in enumerate(part["_anchors"].to_pylist())]
-            kept = np.isin(codes + (text << 32), np.concatenate(known))
+            kept = np.isin(codes + (text << 32), np.concatenate(known)) & ~np.isin(codes, crowded)
             first, last, of, codes, text = first[kept], last[kept], of[kept], codes[kept], text[kept]
             data = raw.tobytes()
             strings = [data[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
@@ -217,11 +302,13 @@ def _repeats(texts: DataFrame, anchors: DataFrame, length: int, text_col: str) -
                 spans.setdefault((own, node), []).extend((start + a, start + b + length - 1) for a, b in edges.reshape(-1, 2).tolist())
         return pa.table({"id": pa.array([k[0] for k in spans], pa.int64()), "node": pa.array([k[1] for k in spans], pa.int64()), "spans": pa.array([np.array(v, np.int64).tobytes() for v in spans.values()], pa.binary())})
 
-    rows = texts.join(anchors.toDF("_id", "_node", "_anchors"), ["_id", "_node"], "left").mapInArrow(cut, "part int, anchor int, id long, node long, start long, string binary")
-    return rows.groupBy("part").applyInArrow(find, "id long, node long, spans binary")
+    searched = texts.join(anchors.toDF("_id", "_node", "_anchors"), ["_id", "_node"], "left")
+    rows = searched.mapInArrow(cut, "part int, anchor int, id long, node long, start long, string binary")
+    found = rows.groupBy("part").applyInArrow(find, "id long, node long, spans binary")
+    return found.unionAll(_crowded_repeats(searched, crowded, length, text_col)) if len(crowded) else found
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """Cut passages of ``length`` bytes or more that also occur in a document with a smaller id.
 
     Returns every row of ``docs`` with its text replaced by what is left (half
@@ -231,6 +318,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     judged on the input, not on what is left of others. A null text has no
     bytes and stays null. Rows with a null id are never cut, nor do they cut
     others; rows that repeat an id count as one document with several texts.
+    ``crowd`` only decides how passages are matched, not which are found.
     """
     ship_package(docs.sparkSession)
     node = F.xxhash64(F.col(text_col), F.lit(length))
@@ -239,13 +327,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     owners = ids.groupBy("node").agg(F.min("id").alias("first"))
     # Of equal texts only the first is searched; the others go whole.
     copies = ids.join(owners, "node").filter((F.col("id") > F.col("first")) & (F.col("size") >= length)).distinct()
-    anchors = cut_lineage(_shared_anchors(texts, length).join(owners, "node").select(F.col("first").alias("id"), "node", "anchors"))
+    anchors = cut_lineage(_shared_anchors(texts, length, crowd).join(owners, "node", "left").select(F.col("first").alias("id"), "node", "anchors"))
+    crowded = np.frombuffer(b"".join(a for row in anchors.filter("node IS NULL").collect() for a in row["anchors"]), np.uint32)
+    anchors = anchors.filter("node IS NOT NULL")
     # The texts are shuffled once: the search and the cut below read the same exchange, so both take all columns and all rows.
     added = ["n_bytes", "removed_spans", "kept_sha256"]
     columns = [c for c in docs.columns if c not in added]
     names = [*columns, *added]
     keyed = docs.select(*columns, F.col(id_col).cast("long").alias("_id"), node.alias("_node")).repartition("_id", "_node")
-    spans = _repeats(keyed, anchors, length, text_col).groupBy("id", "node").agg(F.collect_list("spans").alias("spans"))
+    spans = _repeats(keyed, anchors, crowded, length, text_col).groupBy("id", "node").agg(F.collect_list("spans").alias("spans"))
     found = copies.select("id", "node", F.col("size").alias("whole"), F.array().cast("array<binary>").alias("spans")).unionByName(spans.withColumn("whole", F.lit(0).cast("long")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
