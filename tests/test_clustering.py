@@ -166,6 +166,21 @@ def test_approximate_neighbours_recall(cloud):
         assert r["distance"] == pytest.approx(float(np.sqrt(((a - b) ** 2).sum())), abs=1e-12)
 
 
+def test_approximate_neighbours_fit_few_cells_at_once(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(3000, 2))
+    x[:200] = x[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id long, scaled array<double>")
+    fitted, fit = [], partitioning._local_lloyd
+    monkeypatch.setattr(partitioning, "_local_lloyd", lambda sample, weights, centers: fitted.append(len(centers)) or fit(sample, weights, centers))
+    rows = neighbors.approx_knn(df, 5, dims=2, block_size=30, probes=5).collect()
+    assert fitted and max(fitted) <= 64
+    d = np.sqrt(((x[200:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    d[np.arange(2800), np.arange(200, 3000)] = np.inf
+    near = {(i + 200, int(j)) for i, row in enumerate(np.argsort(d, axis=1, kind="stable")[:, :5]) for j in row}
+    assert len(near & {(r["point_id"], r["neighbor_id"]) for r in rows}) >= 0.9 * len(near)
+    assert len(rows) == 5 * len(x)
+
+
 def test_sampled_silhouette_equals_exact_on_full_sample(cloud):
     x, df = cloud
     labelled = df.withColumn("c", (df.point_id % 3).cast("int"))
