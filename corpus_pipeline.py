@@ -44,7 +44,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Repeat documents so that languages reach their wanted shares; none is dropped."""
     mix = mix_documents(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS, least_rate=1.0)
     copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = copies.withColumnRenamed("doc_id", "_id")
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
