@@ -10,3 +10,10 @@ def test_mixing_keeps_documents_without_id(spark):
     docs = spark.createDataFrame([*rows, (None, "a lost page", "en", 11), (None, "one more", None, 8)], SCHEMA)
     mixed = corpus_pipeline.mix_languages(spark, docs, "")
     assert {r["text"] for r in mixed.collect()} == {r["text"] for r in docs.collect()}
+
+
+def test_rows_delivered_twice_are_kept_once(spark):
+    rows = [(1, "the river runs under the old bridge", "en", 35), (2, "seven boats carry paper to the town", "en", 35), (3, None, "en", 0), (4, "the river runs under the old bridge", "en", 35)]
+    docs = spark.createDataFrame([*rows, *rows, (2, "another text with the same number", "en", 33)], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(1, rows[0][1]), (2, "another text with the same number"), (2, rows[1][1]), (3, "")]
