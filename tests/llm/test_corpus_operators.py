@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm.jaccard_join import _unconnected_pairs, describe_sets, near_duplicates, shingle_commonness
-from tillwise.llm.mixing import mix_documents
+from tillwise.llm.mixing import fit_domains, mix_documents
 from tillwise.llm.neighbour_graph import build_index, search_index
 from tillwise.llm.packing import pack_sequences, token_pieces
 from tillwise.llm.preferences import format_preferences
@@ -192,6 +192,18 @@ def test_mix_reaches_targets_without_dropping(spark):
     assert mixed.filter("copies < 1").count() == 0 and mixed.count() == 401
 
 
+def test_mix_with_rare_and_missing_domains(spark):
+    schema = "doc_id long, text string, domain string"
+    rows = [(k, f"the river {k}", "a") for k in range(600)] + [(900, "la rive", "b")]
+    table = spark.createDataFrame(rows, schema)
+    domains, shares, _ = fit_domains(table, max_rows=20)
+    assert domains == ["a", "b"] and np.exp(shares) == pytest.approx([600 / 601, 1 / 601])
+    for docs, labelled in ((table.limit(0), table.limit(0)), (table, table.limit(0)), (table, table)):
+        mixed = mix_documents(docs, labelled, {"c": 1.0})
+        assert mixed.count() == mixed.filter("rate = 1 AND copies = 1").count() == docs.count()
+    assert mix_documents(table, table, {"a": 0.5, "b": 0.3, "c": 0.2}).count() == 601
+
+
 def test_preferences_share_the_longest_prefix(spark):
     schema = "pair_id long, turn int, role string, text string"
     start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]

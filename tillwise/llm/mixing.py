@@ -23,6 +23,8 @@ from .texts import LETTER_WORDS, flat_bytes, slices, word_hashes
 _BITS = 14
 #: Words of evidence that a whole text counts for at most, however long it is.
 EVIDENCE = 32
+#: Labelled rows that a rare domain is learnt from, if it has as many.
+LEAST_ROWS = 200
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,32 +35,37 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_domains(labelled: DataFrame, max_rows: int = 20_000, domain_col: str = "domain", text_col: str = "text") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Domains, their log shares and log word frequencies (domains x hashed words).
 
-    Uses at most about ``max_rows`` labelled rows, chosen by a hash of the
-    text. Rows with a null domain are left out.
+    Domains and shares come from all labelled rows. Words are counted in about
+    ``max_rows`` of them, chosen by a hash of the text, and in more of rare
+    domains. Rows with a null domain are left out.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.selectExpr(f"`{text_col}` AS text", f"CAST(`{domain_col}` AS string) AS domain").filter("domain IS NOT NULL")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64("text", F.lit("domain")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    share = min(1.0, max_rows / max(1, sum(sizes.values())))
+    chosen = rows
+    if share < 1:
+        limits = F.create_map(*(F.lit(x) for d, n in sizes.items() for x in (d, int(max(share, min(1.0, LEAST_ROWS / n)) * (1 << 20)))))
+        chosen = rows.filter(F.pmod(F.xxhash64("text", F.lit("domain")), F.lit(1 << 20)) < limits[F.col("domain")])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for part in slices(batches, "text"):
             buckets, ends = _buckets(part["text"])
             for domain, a, b in zip(part["domain"].to_pylist(), ends, ends[1:], strict=False):
-                own = total.setdefault(domain, np.zeros(1 + (1 << _BITS)))
-                own[-1] += 1  # the last place counts documents
-                own[: 1 << _BITS] += np.bincount(buckets[a:b], minlength=1 << _BITS)
+                own = total.setdefault(domain, np.zeros(1 << _BITS))
+                own += np.bincount(buckets[a:b], minlength=1 << _BITS)
         for domain, own in total.items():
             at = np.flatnonzero(own)
             yield pa.record_batch([pa.array([domain] * len(at), pa.string()), pa.array(at), pa.array(own[at])], ["domain", "at", "n"])
 
     counts = chosen.mapInArrow(count, "domain string, at long, n double").groupBy("domain", "at").agg(F.sum("n").alias("n")).toPandas()
-    domains = sorted(counts["domain"].unique())
-    table = np.zeros((len(domains), 1 + (1 << _BITS)))
-    table[np.searchsorted(domains, counts["domain"]), counts["at"]] = counts["n"]
-    words = table[:, :-1] + 0.1
-    return domains, np.log(table[:, -1] / max(1.0, table[:, -1].sum())), np.log(words / words.sum(axis=1, keepdims=True))
+    domains = sorted(sizes)
+    place = {d: k for k, d in enumerate(domains)}
+    words = np.full((len(domains), 1 << _BITS), 0.1)
+    words[[place[d] for d in counts["domain"]], counts["at"].to_numpy(np.int64)] += counts["n"].to_numpy(np.float64)
+    n = np.array([sizes[d] for d in domains], np.float64)
+    return domains, np.log(n / max(1.0, n.sum())), np.log(words / words.sum(axis=1, keepdims=True))
 
 
 def domain_posteriors(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,6 +81,9 @@ def domain_posteriors(docs: DataFrame, model: tuple[list[str], np.ndarray, np.nd
         for part in slices(batches, "text"):
             buckets, ends = _buckets(part["text"])
             n = np.diff(ends)
+            if not len(words):
+                yield pa.record_batch([part["id"], pa.array(n.astype(np.int64)), pa.array([[]] * len(n), pa.list_(pa.float64()))], ["id", "tokens", "posteriors"])
+                continue
             sums = np.stack([np.concatenate([[0.0], np.cumsum(w[buckets])])[ends] for w in words], axis=1)
             score = prior + np.diff(sums, axis=0) * np.minimum(1.0, EVIDENCE / np.maximum(n, 1))[:, None]
             p = np.exp(score - score.max(axis=1, keepdims=True))
@@ -92,9 +102,9 @@ def mixing_rates(weighed: DataFrame, domains: list[str], targets: dict[str, floa
     tokens, by default the least for which no domain has to shrink. The rates
     minimise the squared distance to the targets, start from 1 and never fall
     below ``least_rate`` (0 or more). Documents without tokens keep rate 1.
+    Targets that are not among the domains are left out, and the others keep
+    their proportions; if none is left, every rate is 1.
     """
-    if unknown := set(targets) - set(domains):
-        raise ValueError(f"no labelled documents for: {', '.join(sorted(unknown))}")
     size = len(domains)
     share = np.array([targets.get(d, 0.0) for d in domains])
     share = share / share.sum() if share.sum() else share
