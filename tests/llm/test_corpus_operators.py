@@ -36,7 +36,7 @@ def docs(spark):
     rng = random.Random(5)
     texts = [sentence(rng, rng.randint(1, 80)) for _ in range(60)]
     texts += texts[:5] + [texts[k] + " boats" for k in range(8, 16)] + [sentence(rng, 20) + " " + texts[20] for _ in range(6)]
-    texts += [None, "", " \n ", "one", "Éa 😀 <|endoftext|> <s> don't", "x" * 9000, "ab " * 4000]
+    texts += [None, "", " \n ", "one", "Éa 😀 <|endoftext|> <s> don't", "x" * 9000, "ab " * 4000, "a\x1cb \x1d c\x1e\x1f\x85d\xa0e"]
     rows = [(k, t, "other column") for k, t in enumerate(texts)] + [(None, texts[0], None)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 

@@ -11,6 +11,7 @@ are just over half full).
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -29,6 +30,9 @@ from .texts import slices
 REMEMBERED_WORDS = 1_000_000
 #: Bins or pieces packed together in one go.
 GROUP = 20_000
+#: Characters that ``str.split`` drops as white space, but the tokenizer keeps.
+_KEPT = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"(?:\S|[{_KEPT}])+")
 
 
 class WordIds(dict):
@@ -68,7 +72,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        words = _WORD.findall(text) if any(c in text for c in _KEPT) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 _tables: dict[int, WordIds] = {}
