@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.llm import quality
 from tillwise.llm.jaccard_join import _unconnected_pairs, describe_sets, near_duplicates, shingle_commonness
 from tillwise.llm.mixing import fit_domains, mix_documents
 from tillwise.llm.neighbour_graph import build_index, search_index
@@ -165,6 +166,14 @@ def test_classifiers_on_held_out_texts(spark, docs):
         assert scored.filter("score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_samples_hold_few_of_many_copies(spark, monkeypatch):
+    table = spark.createDataFrame([(k, "the same text", k % 2) for k in range(4000)], "doc_id long, text string, label int")
+    fitted = []
+    monkeypatch.setattr(quality, "fit_trees", lambda x, y: fitted.append(len(x)))
+    fit_quality(table, max_rows=400)
+    assert 300 < fitted[0] < 500
+
+
 def test_vector_searches_equal_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(400, 8))
     x[50:80] = x[50]

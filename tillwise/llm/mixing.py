@@ -32,21 +32,21 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (words >> np.uint64(64 - _BITS)).astype(np.int64), ends
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = 20_000, domain_col: str = "domain", text_col: str = "text") -> tuple[list[str], np.ndarray, np.ndarray]:
+def fit_domains(labelled: DataFrame, max_rows: int = 20_000, domain_col: str = "domain", text_col: str = "text", id_col: str = "doc_id") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Domains, their log shares and log word frequencies (domains x hashed words).
 
     Domains and shares come from all labelled rows. Words are counted in about
-    ``max_rows`` of them, chosen by a hash of the text, and in more of rare
-    domains. Rows with a null domain are left out.
+    ``max_rows`` of them, chosen by a hash of id and text, and in more of
+    rare domains. Rows with a null domain are left out.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.selectExpr(f"`{text_col}` AS text", f"CAST(`{domain_col}` AS string) AS domain").filter("domain IS NOT NULL")
+    rows = labelled.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text", f"CAST(`{domain_col}` AS string) AS domain").filter("domain IS NOT NULL")
     sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     share = min(1.0, max_rows / max(1, sum(sizes.values())))
     chosen = rows
     if share < 1:
         limits = F.create_map(*(F.lit(x) for d, n in sizes.items() for x in (d, int(max(share, min(1.0, LEAST_ROWS / n)) * (1 << 20)))))
-        chosen = rows.filter(F.pmod(F.xxhash64("text", F.lit("domain")), F.lit(1 << 20)) < limits[F.col("domain")])
+        chosen = rows.filter(F.pmod(F.xxhash64("id", "text", F.lit("domain")), F.lit(1 << 20)) < limits[F.col("domain")])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -59,7 +59,7 @@ def fit_domains(labelled: DataFrame, max_rows: int = 20_000, domain_col: str = "
             at = np.flatnonzero(own)
             yield pa.record_batch([pa.array([domain] * len(at), pa.string()), pa.array(at), pa.array(own[at])], ["domain", "at", "n"])
 
-    counts = chosen.mapInArrow(count, "domain string, at long, n double").groupBy("domain", "at").agg(F.sum("n").alias("n")).toPandas()
+    counts = chosen.select("text", "domain").mapInArrow(count, "domain string, at long, n double").groupBy("domain", "at").agg(F.sum("n").alias("n")).toPandas()
     domains = sorted(sizes)
     place = {d: k for k, d in enumerate(domains)}
     words = np.full((len(domains), 1 << _BITS), 0.1)
@@ -144,7 +144,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     ``copies`` is the rate rounded up or down at random (by a hash of the id),
     so that its expectation is the rate. Repeated rows are weighed one by one.
     """
-    model = fit_domains(labelled)
+    model = fit_domains(labelled, text_col=text_col, id_col=id_col)
     weighed = cut_lineage(domain_posteriors(docs, model, id_col, text_col))
     rated = mixing_rates(weighed, model[0], targets, least_rate)
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 30)) / F.lit(float(1 << 30))

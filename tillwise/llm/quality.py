@@ -51,18 +51,18 @@ def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([part["label"], pa.array(list(x), pa.list_(pa.float64()))], ["label", "x"])
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 20_000, label_col: str = "label", text_col: str = "text") -> FlatTrees:
+def fit_quality(labelled: DataFrame, max_rows: int = 20_000, label_col: str = "label", text_col: str = "text", id_col: str = "doc_id") -> FlatTrees:
     """Fit the classifier on labelled texts; rows with a null label are left out.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text, so
-    the driver holds a table of fixed size. The statistics themselves are
+    At most about ``max_rows`` rows are used, chosen by a hash of id and text,
+    so the driver holds a table of fixed size even if one text is very common. The statistics themselves are
     computed by the executors.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.selectExpr(f"`{text_col}` AS text", f"CAST(`{label_col}` AS double) AS label").filter("label IS NOT NULL")
+    rows = labelled.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text", f"CAST(`{label_col}` AS double) AS label").filter("label IS NOT NULL")
     share = min(1.0, max_rows / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64("text", F.lit("quality")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    found = chosen.mapInArrow(_statistics, "label double, x array<double>").orderBy("label", "x").toPandas()
+    chosen = rows.filter(F.pmod(F.xxhash64("id", "text", F.lit("quality")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    found = chosen.select("text", "label").mapInArrow(_statistics, "label double, x array<double>").orderBy("label", "x").toPandas()
     width = len(_KINDS) + 11
     x = np.array(found["x"].tolist(), np.float64).reshape(-1, width)
     return fit_trees(x, found["label"].to_numpy(np.float64))

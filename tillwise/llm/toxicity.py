@@ -58,18 +58,19 @@ class Ftrl:
         self.n[at] = n + g * g
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, passes: int = 3, label_col: str = "label", text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
+def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, passes: int = 3, label_col: str = "label", text_col: str = "text", id_col: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """Coordinates and weights that are not zero; the last coordinate is the intercept.
 
     Rows with a null label are left out. FTRL learns row by row, so one task
-    fits a sample of at most about ``max_rows`` rows, chosen and put in order
-    by a hash of the text; hashing the texts is spread over all tasks.
+    fits a sample of at most about ``max_rows`` rows, chosen by a hash of id and
+    text and put in order by a hash of the text; hashing the texts is spread over all tasks.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.selectExpr(f"`{text_col}` AS text", f"CAST(`{label_col}` AS double) AS label").filter("label IS NOT NULL")
+    rows = labelled.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text", f"CAST(`{label_col}` AS double) AS label").filter("label IS NOT NULL")
     share = min(1.0, max_rows / max(1, rows.count()))
     place = F.pmod(F.xxhash64("text", F.lit("toxicity")), F.lit(1 << 40))
-    chosen = rows.withColumn("place", place).filter(F.col("place") < int(share * (1 << 40)))
+    chance = F.pmod(F.xxhash64("id", "text", F.lit("sample")), F.lit(1 << 40))
+    chosen = rows.filter(chance < int(share * (1 << 40))).select("text", "label", place.alias("place"))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
