@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.session import scratch_path
+
 from .jaccard_join import near_duplicates
 from .mixing import mix_documents
 from .neighbour_graph import build_index, search_index
@@ -18,6 +20,7 @@ from .quality import fit_quality, score_quality
 from .suffix_dedup import remove_repeats
 from .texts import read_table
 from .token_counts import count_tokens
+from .token_records import fetch_records, read_index, write_records
 from .toxicity import fit_toxicity, score_toxicity
 from .vectors import usable_vectors
 from .voronoi_search import top_inner_products
@@ -95,3 +98,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def recorded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as binary token records and read back: their place, length and checksum."""
+    folder = scratch_path(spark, "token-records")
+    write_records(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
+    found = fetch_records(read_index(spark, folder), folder)
+    return found.select(F.col("record_id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
