@@ -6,12 +6,14 @@ Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.session import scratch_path
+from tillwise.session import cut_lineage, scratch_path
 
+from .centroid_clusters import LARGEST, cluster_vectors
 from .jaccard_join import near_duplicates
 from .mixing import mix_documents
 from .neighbour_graph import build_index, search_index
@@ -106,3 +108,30 @@ def recorded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_records(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
     found = fetch_records(read_index(spark, folder), folder)
     return found.select(F.col("record_id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors with 64 components, in steps of 1/1024, after ten moves of the centroids.
+
+    The first centroids are the vectors whose ids have the smallest hashes.
+    Left out are vectors with another number of components, with null or
+    non-finite ones, or beyond 131,071 (their distances would not fit).
+    """
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    small = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * 1024 < LARGEST - 1))
+    kept = rows.filter((F.size("x") == 64) & small).select(F.col("vec_id").alias("id"), F.transform("x", lambda x: F.floor(x * 1024)).alias("vector"))
+    place = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
+    starts = [r["vector"] for r in kept.orderBy(place.asc_nulls_last(), "vector").limit(8).collect()]
+    found, centroids = cluster_vectors(kept, starts, rounds=10)
+    found = cut_lineage(found)
+    sums = {r["cluster"]: int(r["total"]) for r in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    inertias = [sums.get(j, 0) for j in range(len(centroids))] or [0]
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids] or [""]
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        F.get(F.lit(inertias).cast("array<long>"), F.col("cluster")).alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("long").alias("inertia"),
+        F.get(F.lit(digests), F.col("cluster")).alias("centroid_sha256"),
+    )
