@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.session import cut_lineage, scratch_path
 
+from .bit_slices import build_slices, search_slices
 from .centroid_clusters import LARGEST, cluster_vectors
 from .jaccard_join import near_duplicates
 from .mixing import mix_documents
@@ -135,3 +136,12 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(sum(inertias)).cast("long").alias("inertia"),
         F.get(F.lit(digests), F.col("cluster")).alias("centroid_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best, to find contaminated texts."""
+    folder = scratch_path(spark, "word-slices")
+    # Small row groups, as a reader holds a whole one.
+    build_slices(read_table(spark, tables_dir, "documents")).write.mode("overwrite").option("parquet.block.size", 32 << 20).parquet(folder)
+    found = search_slices(spark.read.parquet(folder), read_table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
