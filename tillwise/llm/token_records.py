@@ -75,10 +75,9 @@ def masked_checksums(parts: list[bytes]) -> np.ndarray:
     sizes = np.array([len(p) for p in parts])
     counts = -(-sizes // _BLOCK)
     ends = np.cumsum(counts)
-    padded = np.zeros(int(ends[-1]) * _BLOCK, np.uint8)
-    for part, size, end in zip(parts, sizes.tolist(), (ends * _BLOCK).tolist(), strict=True):
-        padded[end - size : end] = np.frombuffer(part, np.uint8)
-        padded[end - size : end - size + 4] ^= 255
+    whole = b"".join([part.rjust(size, b"\0") for part, size in zip(parts, (counts * _BLOCK).tolist(), strict=True)])
+    padded = np.frombuffer(bytearray(whole), np.uint8)
+    padded[((ends * _BLOCK) - sizes)[:, None] + np.arange(4)] ^= 255
     register = np.zeros(len(padded) // _BLOCK, np.uint32)
     for two in np.ascontiguousarray(padded.view("<u2").reshape(-1, _BLOCK // 2).T):
         register = pairs.take((register ^ two) & 0xFFFF, mode="clip") ^ (register >> 16)
@@ -140,16 +139,23 @@ def features(data: bytes) -> dict[bytes, bytes]:
     return found
 
 
-def unpacked(packed: bytes) -> np.ndarray:
-    """The integers of a packed list, in 64 bits."""
-    raw = np.frombuffer(packed, np.uint8)
-    last = np.flatnonzero(raw < 128)
-    first = np.concatenate([[0], last[:-1] + 1]).astype(np.int64)[: len(last)]
-    values = (raw[first] & 127).astype(np.uint64)
-    for k in range(1, int((last - first).max(initial=0)) + 1):
-        longer = np.flatnonzero(last - first >= k)
-        values[longer] |= (raw[first[longer] + k] & 127).astype(np.uint64) << np.uint64(7 * k)
-    return values.view(np.int64)
+def integer(packed: bytes) -> int:
+    """The first integer of a packed list, signed."""
+    value = sum((byte & 127) << 7 * k for k, byte in enumerate(packed))
+    return value - (1 << 64) if value >> 63 else value
+
+
+def token_ids(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids (below 2**28) of packed lists end to end, and where each list begins and ends."""
+    data = b"".join(lists)
+    last = np.flatnonzero(np.frombuffer(data, np.uint8) < 128)
+    more = np.diff(last, prepend=-1) - 1
+    fours = np.ndarray(len(data), "<u4", data + b"\0\0\0", strides=(1,))[last - more]
+    fours &= np.array([0x7F, 0x7F7F, 0x7F7F7F, 0x7F7F7F7F], np.uint32)[more]
+    ids = fours & 0x7F
+    for k in range(1, int(more.max(initial=0)) + 1):
+        ids |= (fours >> k) & np.uint32(0x7F << 7 * k)
+    return ids, np.searchsorted(last, np.cumsum([0, *map(len, lists)]))
 
 
 # --- token ids ---
@@ -321,9 +327,10 @@ def fetch_records(rows: DataFrame, folder: str) -> DataFrame:
                 if [int.from_bytes(x, "little") for x in lengths] != [len(x) for x in found] or masked_checksums(lengths + found).astype("<u4").tobytes() != sums:
                     raise ValueError(f"damaged records in {name} from byte {own['offset'][0].as_py()}")
                 parts = [features(x) for x in found]
-                keys = [int(unpacked(x[b"doc_id"])[0]) if b"doc_id" in x else None for x in parts]
-                ids = [unpacked(x[b"input_ids"]).astype("<u4").tobytes() for x in parts]
-                yield pa.record_batch([*own.columns, pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], [*own.schema.names, "record_id", "ids"])
+                keys = [integer(x[b"doc_id"]) if b"doc_id" in x else None for x in parts]
+                ids, bounds = token_ids([x[b"input_ids"] for x in parts])
+                lists = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(parts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.record_batch([*own.columns, pa.array(keys, pa.int64()), lists.cast(pa.binary())], [*own.schema.names, "record_id", "ids"])
         if source is not None:
             source.close()
 
