@@ -20,17 +20,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import learners, linear, partitioning
+from tillwise.operators.boosting import Trees, fit_boosted_trees
 from tillwise.operators.evaluation import accuracy, regression_metrics, roc_auc
 from tillwise.operators.features import FEATURE_COLUMNS, SEGMENT_FEATURES, apply_standardizer, fit_standardizer
 from tillwise.operators.ranking import assign_folds, holdout_split as holdout_op
+from tillwise.plans import saved_models
 from tillwise.plans.common import SEED
 from tillwise.plans.prepare import customer_baseline
 from tillwise.session import cut_lineage, scratch_path
-from tillwise.sources.tables import read_table, write_table
 
 INPUTS = [*FEATURE_COLUMNS, "kmeans_cluster"]
 DIMS = len(INPUTS)
@@ -58,25 +59,44 @@ def customer_segment_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return segment_features(customer_baseline(spark, tables_dir))
 
 
-def model_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Customer rows with the K-means label, split, folds and standardised inputs ``x``."""
+@dataclass
+class Segments:
+    """K-means centres of the clustering features, and the moments that scale them."""
+
+    moments: dict[str, tuple[float, float]]
+    centers: np.ndarray
+
+    def label(self, customers: DataFrame) -> DataFrame:
+        """``customers`` with the number of the nearest centre as ``kmeans_cluster``."""
+        scaled = [(F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in self.moments.items()]
+        return partitioning.assign(customers.withColumn("scaled", F.array(*scaled)), self.centers, out="kmeans_cluster").drop("scaled")
+
+
+def segmented_customers(spark: SparkSession, tables_dir: str, seed: int = SEED) -> tuple[DataFrame, Segments]:
+    """The customer table with K-means labels, and what assigns them to further customers."""
     base = cut_lineage(customer_baseline(spark, tables_dir))
-    seg = segment_features(base)
-    centers, _ = partitioning.kmeans(seg, 4, n_init=10, seed=seed)
-    labels = partitioning.assign(seg, centers, out="kmeans_cluster").select("customer_id", "kmeans_cluster")
-    table = base.join(labels, on="customer_id")
-    table = cut_lineage(holdout_op(table, "customer_id", 0.2, seed))
+    centers, _ = partitioning.kmeans(segment_features(base), 4, n_init=10, seed=seed)
+    segments = Segments(fit_standardizer(base, SEGMENT_FEATURES), centers)
+    return segments.label(base), segments
+
+
+def scaled_inputs(customers: DataFrame, moments: dict[str, tuple[float, float]]) -> Column:
+    return F.array(*(((F.col(c) - F.lit(moments[c][0])) / F.lit(moments[c][1])).cast("double") for c in INPUTS))
+
+
+def input_table(customers: DataFrame, seed: int = SEED) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """Split, folds and standardised inputs ``x`` of segmented customers, and the moments of the training rows."""
+    table = cut_lineage(holdout_op(customers, "customer_id", 0.2, seed))
     train = table.where(~F.col("is_test"))
     folds = assign_folds(train.select("customer_id"), "customer_id", FOLDS, seed)
     strata = assign_folds(train.select("customer_id", "high_value"), "customer_id", FOLDS, seed, stratify="high_value")
     table = table.join(folds, on="customer_id", how="left").join(
         strata.select("customer_id", F.col("fold").alias("sfold")), on="customer_id", how="left"
     )
-    moments = fit_standardizer(table.where(~F.col("is_test")), INPUTS)
-    scaled = apply_standardizer(table, moments, INPUTS)
-    out = scaled.select(
+    moments = fit_standardizer(train, INPUTS)
+    out = table.select(
         "customer_id",
-        F.array(*[F.col(c).cast("double") for c in INPUTS]).alias("x"),
+        scaled_inputs(table, moments).alias("x"),
         "log_future_spent",
         "high_value",
         "is_test",
@@ -85,7 +105,12 @@ def model_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
     )
     table = cut_lineage(out)
     # Fits pass over these rows hundreds of times: few, well-filled partitions keep each pass short.
-    return table.coalesce(max(1, -(-table.count() // ROWS_PER_PARTITION)))
+    return table.coalesce(max(1, -(-table.count() // ROWS_PER_PARTITION))), moments
+
+
+def model_table(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Customer rows with the K-means label, split, folds and standardised inputs ``x``."""
+    return input_table(segmented_customers(spark, tables_dir, seed)[0], seed)[0]
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,13 +171,18 @@ def select_alpha(stats: dict[int, linear.Stats], alphas: list[float] = ALPHAS):
     return best[0], scores
 
 
-def _linear_prediction(table: DataFrame, w: np.ndarray, b: float) -> DataFrame:
+def linear_prediction(table: DataFrame, w: np.ndarray, b: float) -> DataFrame:
     pred = F.lit(b)
     for j in range(DIMS):
         pred = pred + F.element_at("x", j + 1) * F.lit(float(w[j]))
     return pred
 
 
+def tree_predictions(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the prediction of a forest or of boosted trees."""
+    return model.predict(rows, "x") if isinstance(model, Trees) else learners.predict(model, rows, "x")
+
+
 def regression_run(
     spark: SparkSession, tables_dir: str, with_trees: bool = True, with_cv: bool = True, table: DataFrame | None = None, with_holdout: bool = True
 ) -> RegressionRun:
@@ -168,7 +198,7 @@ def regression_run(
     run = RegressionRun(table, alpha, scores, {"lasso": lasso_w, "ridge": ridge_w})
     test = table.where(F.col("is_test"))
     parts = [
-        test.select(F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), _linear_prediction(test, w, b).alias("prediction"))
+        test.select(F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), linear_prediction(test, w, b).alias("prediction"))
         for name, (w, b) in run.coefficients.items()
     ]
     run.cv["lasso"] = next(s[2] for s in scores if s[0] == alpha)
@@ -180,34 +210,28 @@ def regression_run(
     run.cv["ridge"] = ridge_cv
     if with_trees:
         train = table.where(~F.col("is_test"))
-        makers = {
-            "random_forest": lambda df: learners.random_forest(df, "x", "log_future_spent", seed=SEED),
-            "gradient_boosting": lambda df: learners.gradient_boosting(df, "x", "log_future_spent", seed=SEED),
-        }
-        # Every fit (full training rows and each fold) is an independent
-        # Spark job sequence; running them concurrently overlaps their stages.
-        tasks = [(name, None) for name in makers if with_holdout]
-        if with_cv:
-            tasks += [(name, f) for name in makers for f in range(FOLDS)]
-
-        def fit(task):
-            name, f = task
-            rows = train if f is None else train.where(F.col("fold") != f)
-            return task, makers[name](rows)
-
-        with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_FITS)) as pool:
-            fitted = dict(pool.map(fit, tasks))
-        for name in makers:
+        boosted = fit_boosted_trees(train, "x", "log_future_spent", "fold", FOLDS if with_cv else 0)
+        folds = ([None] if with_holdout else []) + (list(range(FOLDS)) if with_cv else [])
+
+        # The forests of all rows and of each fold are independent Spark job
+        # sequences; running them concurrently overlaps their stages.
+        def forest(f: int | None):
+            return f, learners.random_forest(train if f is None else train.where(F.col("fold") != f), "x", "log_future_spent", seed=SEED)
+
+        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_FITS) as pool:
+            forests = dict(pool.map(forest, folds))
+        fitted = {"random_forest": forests, "gradient_boosting": {None: boosted[0], **dict(enumerate(boosted[1:]))}}
+        for name, models in fitted.items():
             if with_holdout:
-                run.models[name] = fitted[(name, None)]
+                run.models[name] = models[None]
                 parts.append(
-                    learners.predict(run.models[name], test, "x").select(
+                    tree_predictions(models[None], test).select(
                         F.lit(name).alias("model"), "customer_id", F.col("log_future_spent").alias("label"), "prediction"
                     )
                 )
             if with_cv:
                 held = [
-                    learners.predict(fitted[(name, f)], train.where(F.col("fold") == f), "x").select(
+                    tree_predictions(models[f], train.where(F.col("fold") == f)).select(
                         F.lit(str(f)).alias("model"), F.col("log_future_spent").alias("label"), "prediction"
                     )
                     for f in range(FOLDS)
@@ -241,9 +265,19 @@ def _regression_table(spark: SparkSession, run: RegressionRun) -> DataFrame:
     return spark.createDataFrame(rows, "model string, test_rmse double, test_r2 double, cv_r2 double")
 
 
-def predict_future_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole regression job: four regressors compared on the holdout and by fold R2."""
-    return _regression_table(spark, regression_run(spark, tables_dir))
+def predict_future_spend(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Whole regression job: four regressors compared on the holdout and by fold R2.
+
+    The fitted models, the Lasso scores per penalty and fold and the segmented
+    customers are saved under ``output`` (a scratch folder unless given).
+    """
+    customers, segments = segmented_customers(spark, tables_dir)
+    table, moments = input_table(customers)
+    run = regression_run(spark, tables_dir, table=table)
+    folder = output or scratch_path(spark, "spend-models")
+    saved_models.save_customers(customers, segments, moments, folder)
+    saved_models.save_regressors(run, folder)
+    return _regression_table(spark, run)
 
 
 def regressor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +319,7 @@ def _tree_model(spark: SparkSession, tables_dir: str, which: str):
     if which == "random_forest":
         model = learners.random_forest(train, "x", "log_future_spent", seed=SEED)
     else:
-        model = learners.gradient_boosting(train, "x", "log_future_spent", seed=SEED)
+        model = fit_boosted_trees(train, "x", "log_future_spent")[0]
     return table, model
 
 
@@ -293,14 +327,14 @@ def random_forest_spend_model(spark: SparkSession, tables_dir: str) -> DataFrame
     """Holdout predictions of a 200-tree, depth-10 random forest of log future spend."""
     table, model = _tree_model(spark, tables_dir, "random_forest")
     test = table.where(F.col("is_test"))
-    return learners.predict(model, test, "x").select("customer_id", F.col("log_future_spent").alias("label"), "prediction")
+    return tree_predictions(model, test).select("customer_id", F.col("log_future_spent").alias("label"), "prediction")
 
 
 def gradient_boosting_spend_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of 200 boosted depth-4 trees (learning rate 0.1)."""
     table, model = _tree_model(spark, tables_dir, "gradient_boosting")
     test = table.where(F.col("is_test"))
-    return learners.predict(model, test, "x").select("customer_id", F.col("log_future_spent").alias("label"), "prediction")
+    return tree_predictions(model, test).select("customer_id", F.col("log_future_spent").alias("label"), "prediction")
 
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,14 +364,14 @@ def _svm(train: DataFrame, gamma: float, seed: int = SEED):
     return feats, model
 
 
-def _svm_scores(feats, model, rows: DataFrame) -> DataFrame:
+def svm_scores(feats, model, rows: DataFrame) -> DataFrame:
     return learners.svm_margins(model, feats.transform(rows), "phi").drop("phi")
 
 
 def _oof_margins(train: DataFrame, gamma: float) -> DataFrame:
     def one(f: int) -> DataFrame:
         feats, model = _svm(train.where(F.col("sfold") != f), gamma)
-        return _svm_scores(feats, model, train.where(F.col("sfold") == f)).select("customer_id", "high_value", "margin")
+        return svm_scores(feats, model, train.where(F.col("sfold") == f)).select("customer_id", "high_value", "margin")
 
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
         parts = [cut_lineage(p) for p in pool.map(one, range(FOLDS))]
@@ -347,12 +381,12 @@ def _oof_margins(train: DataFrame, gamma: float) -> DataFrame:
     return out
 
 
-def _calibrated(scored: DataFrame, a: float, b: float) -> DataFrame:
+def calibrated(scored: DataFrame, a: float, b: float) -> DataFrame:
     prob = 1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b))))
     return scored.withColumn("probability", prob).withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
-def _mlp_scores(model, rows: DataFrame) -> DataFrame:
+def mlp_scores(model, rows: DataFrame) -> DataFrame:
     scored = learners.predict(model, rows, "x")
     return scored.withColumn("probability", vector_to_array("probability")[1]).withColumn(
         "prediction", F.col("prediction").cast("int")
@@ -411,18 +445,18 @@ def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = Tru
         oof = None
         for f in range(FOLDS):
             fe, sv = fitted[("svm_oof", f)]
-            part = _svm_scores(fe, sv, train.where(F.col("sfold") == f)).select("customer_id", "high_value", "margin")
+            part = svm_scores(fe, sv, train.where(F.col("sfold") == f)).select("customer_id", "high_value", "margin")
             oof = part if oof is None else oof.unionByName(part)
         platt_ab = learners.platt(cut_lineage(oof), "high_value")
         feats, svm = fitted[("svm_rbf", None)]
         kept["svm_rbf"] = (feats, svm)
-        parts.append(shape(_calibrated(_svm_scores(feats, svm, test), *platt_ab), "svm_rbf"))
+        parts.append(shape(calibrated(svm_scores(feats, svm, test), *platt_ab), "svm_rbf"))
     if "knn_5" in models:
         knn_test = learners.knn_classify(train, test, "x", "high_value", DIMS).join(test.select("customer_id", "high_value"), on="customer_id")
         parts.append(shape(knn_test, "knn_5"))
     if "mlp" in models:
         kept["mlp"] = fitted[("mlp", None)]
-        parts.append(shape(_mlp_scores(kept["mlp"], test), "mlp"))
+        parts.append(shape(mlp_scores(kept["mlp"], test), "mlp"))
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
@@ -435,9 +469,9 @@ def classification_run(spark: SparkSession, tables_dir: str, with_cv: bool = Tru
                 held = train.where(F.col("sfold") == f)
                 if name == "svm_rbf":
                     fe, sv = fitted[(name, f)]
-                    scored = _svm_scores(fe, sv, held).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+                    scored = svm_scores(fe, sv, held).withColumn("prediction", (F.col("margin") > 0).cast("int"))
                 elif name == "mlp":
-                    scored = _mlp_scores(fitted[(name, f)], held)
+                    scored = mlp_scores(fitted[(name, f)], held)
                 else:
                     fit_rows = train.where(F.col("sfold") != f)
                     scored = learners.knn_classify(fit_rows, held, "x", "high_value", DIMS).join(
@@ -457,9 +491,9 @@ def fold_accuracies(table: DataFrame) -> dict[str, list[float]]:
     def scored(task: tuple[str, int]) -> DataFrame:
         name, f = task
         if name == "svm_rbf":
-            found = _svm_scores(*_svm(rest[f], learners.kernel_gamma(rest[f], "x", DIMS)), held[f]).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+            found = svm_scores(*_svm(rest[f], learners.kernel_gamma(rest[f], "x", DIMS)), held[f]).withColumn("prediction", (F.col("margin") > 0).cast("int"))
         elif name == "mlp":
-            found = _mlp_scores(learners.mlp(rest[f], "x", "high_value", DIMS, seed=SEED), held[f])
+            found = mlp_scores(learners.mlp(rest[f], "x", "high_value", DIMS, seed=SEED), held[f])
         else:
             found = learners.knn_classify(rest[f], held[f], "x", "high_value", DIMS).join(held[f].select("customer_id", "high_value"), on="customer_id")
         right = (F.col("prediction") == F.col("high_value")).cast("double")
@@ -490,9 +524,19 @@ def _classification_table(spark: SparkSession, run: ClassificationRun) -> DataFr
     return spark.createDataFrame(rows, "model string, test_accuracy double, cv_accuracy_mean double, cv_accuracy_std double, test_auc double")
 
 
-def classify_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole classification job: three classifiers compared by accuracy, fold accuracy and ROC area."""
-    return _classification_table(spark, classification_run(spark, tables_dir))
+def classify_high_value(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Whole classification job: three classifiers compared by accuracy, fold accuracy and ROC area.
+
+    The fitted models, the ROC points of the holdout and the segmented
+    customers are saved under ``output`` (a scratch folder unless given).
+    """
+    customers, segments = segmented_customers(spark, tables_dir)
+    table, moments = input_table(customers)
+    run = classification_run(spark, tables_dir, table=table)
+    folder = output or scratch_path(spark, "class-models")
+    saved_models.save_customers(customers, segments, moments, folder)
+    saved_models.save_classifiers(run, folder)
+    return _classification_table(spark, run)
 
 
 def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,7 +584,7 @@ def svm_probability_calibration(spark: SparkSession, tables_dir: str) -> DataFra
     gamma = learners.kernel_gamma(train, "x", DIMS)
     margins = _oof_margins(train, gamma)
     a, b = learners.platt(margins, "high_value")
-    out = _calibrated(margins, a, b)
+    out = calibrated(margins, a, b)
     return out.select(
         "customer_id", F.col("high_value").cast("int").alias("label"), "margin", "probability", F.lit(a).alias("slope"), F.lit(b).alias("intercept")
     )
@@ -572,7 +616,7 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.select(
             F.lit(name).alias("model"),
             "customer_id",
-            _linear_prediction(rows, w, b).alias("prediction"),
+            linear_prediction(rows, w, b).alias("prediction"),
             F.lit(None).cast("int").alias("predicted_class"),
             F.lit(None).cast("double").alias("probability"),
         )
@@ -580,7 +624,7 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     for name, model in reg.models.items():
         parts.append(
-            learners.predict(model, rows, "x").select(
+            tree_predictions(model, rows).select(
                 F.lit(name).alias("model"),
                 "customer_id",
                 "prediction",
@@ -590,9 +634,9 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     feats, svm = cls.models["svm_rbf"]
     a, b = cls.platt
-    s = _calibrated(_svm_scores(feats, svm, rows), a, b)
+    s = calibrated(svm_scores(feats, svm, rows), a, b)
     parts.append(s.select(F.lit("svm_rbf").alias("model"), "customer_id", F.col("margin").alias("prediction"), F.col("prediction").alias("predicted_class"), "probability"))
-    m = _mlp_scores(cls.models["mlp"], rows)
+    m = mlp_scores(cls.models["mlp"], rows)
     parts.append(m.select(F.lit("mlp").alias("model"), "customer_id", F.col("probability").alias("prediction"), F.col("prediction").alias("predicted_class"), "probability"))
     train = rows.where(~F.col("is_test"))
     k = learners.knn_classify(train, rows, "x", "high_value", DIMS)
