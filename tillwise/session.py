@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -60,6 +61,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def release_files(spark: SparkSession) -> None:
+    """Let Spark delete the files of shuffles and checkpoints that no table needs any more.
+
+    Spark does that when the driver collects garbage. A driver with free memory
+    may not do so for half an hour, while a job of several large steps fills the
+    disks. Jobs call this between such steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for tables a job writes."""
     base = checkpoint_dir(spark)
