@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import cut_lineage, ship_package
@@ -25,6 +25,8 @@ _BITS = 14
 EVIDENCE = 32
 #: Labelled rows that a rare domain is learnt from, if it has as many.
 LEAST_ROWS = 200
+#: Steps after which the rates are written down rather than worked out from the start.
+_STEPS_HELD = 16
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,41 +103,62 @@ def mixing_rates(weighed: DataFrame, domains: list[str], targets: dict[str, floa
     ``targets`` holds a weight per domain; ``total`` is the wanted number of
     tokens, by default the least for which no domain has to shrink. The rates
     minimise the squared distance to the targets, start from 1 and never fall
-    below ``least_rate`` (0 or more). Documents without tokens keep rate 1.
-    Targets that are not among the domains are left out, and the others keep
-    their proportions; if none is left, every rate is 1.
+    below ``least_rate`` (0 or more). Steps end when every domain is within
+    ``tolerance`` of the total, or when ten steps together bring the totals
+    closer by less than that, as where ``least_rate`` keeps them apart.
+    Documents without tokens keep rate 1. Targets that are not among the
+    domains are left out, and the others keep their proportions; if none is
+    left, every rate is 1.
+
+    A document's step is the gradient divided by a bound on the curvature along
+    its own rate, so a step without momentum never leads away from the targets.
+    One with momentum that does is taken back and made again without.
     """
     size = len(domains)
     share = np.array([targets.get(d, 0.0) for d in domains])
     share = share / share.sum() if share.sum() else share
+    p = [F.get("posteriors", F.lit(k)) for k in range(size)]
 
-    def after(steps: list[np.ndarray]):
-        """The rate after some steps, as a column."""
-        rate = F.lit(1.0)
-        if steps:
-            moves = F.array(*(F.array(*(F.lit(float(v)) for v in s)) for s in steps))
-            product = lambda s: F.aggregate(F.zip_with("posteriors", s, lambda p, v: p * v), F.lit(0.0), lambda a, v: a + v)
-            rate = F.aggregate(moves, rate, lambda r, s: F.greatest(F.lit(float(least_rate)), r + product(s)))
-        return F.when(F.col("tokens") > 0, rate).otherwise(F.lit(1.0))
-
-    p = [F.col("posteriors")[k] for k in range(size)]
-    sums = weighed.agg(*(F.sum(F.col("tokens") * a * b) for i, a in enumerate(p) for b in p[i:])).first() if size else ()
-    gram = np.zeros((size, size))
-    gram[np.triu_indices(size)] = [v or 0.0 for v in sums]
-    gram = gram + np.triu(gram, 1).T
-    now = gram.sum(axis=1)  # posteriors add up to 1
+    def totals(rows: DataFrame) -> np.ndarray:
+        found = rows.agg(*(F.sum(F.col("tokens") * F.col("state.rate") * a) for a in p)).first() if size else ()
+        return np.array([v or 0.0 for v in found])
+
+    weighed = weighed.withColumn("state", F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("before")))
+    first = now = before = totals(weighed)
     if total is None:
         total = max((n / s for n, s in zip(now, share, strict=True) if s > 0), default=0.0)
-    wanted, steps, off = share * total, [], np.inf
-    while total:
-        gap = wanted - now
-        if np.abs(gap).max() <= tolerance * total or np.abs(gap).max() >= 0.99 * off:
+    wanted = share * total
+    curvature = sum((a * F.lit(float(c)) for a, c in zip(p, first, strict=True)), F.lit(0.0))
+
+    def move(state: Column, step: Column) -> Column:
+        """A step's first number is its momentum, the others are the gaps of the domains."""
+        ahead = state["rate"] + F.get(step, F.lit(0)) * (state["rate"] - state["before"])
+        pull = sum((a * F.get(step, F.lit(k + 1)) for k, a in enumerate(p)), F.lit(0.0)) / curvature
+        return F.struct(F.greatest(F.lit(float(least_rate)), ahead + pull).alias("rate"), state["rate"].alias("before"))
+
+    def after(steps: list[list[float]]) -> DataFrame:
+        moved = F.aggregate(F.lit(steps).cast("array<array<double>>"), F.col("state"), move) if steps else F.col("state")
+        return weighed.withColumn("state", F.when((F.col("tokens") > 0) & (curvature > 0), moved).otherwise(F.col("state")))
+
+    steps, pace, distances = [], 1.0, [float(np.linalg.norm(wanted - now))]
+    while total and np.abs(wanted - now).max() > tolerance * total:
+        if len(distances) > 10 and distances[-11] - distances[-1] < tolerance * total:
             break
-        off = np.abs(gap).max()
-        steps.append(np.linalg.lstsq(gram, gap, rcond=1e-9)[0])
-        rated = weighed.withColumn("r", F.col("tokens") * after(steps))
-        now = np.array([v or 0.0 for v in rated.agg(*(F.sum(F.col("r") * a) for a in p)).first()])
-    return weighed.withColumn("rate", after(steps))
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        momentum = (pace - 1) / faster
+        found = totals(after([*steps, step := [momentum, *(wanted - now - momentum * (now - before)).tolist()]]))
+        distance = float(np.linalg.norm(wanted - found))
+        if distance > distances[-1]:
+            if not momentum:
+                break
+            pace = 1.0
+            continue
+        steps.append(step)
+        distances.append(distance)
+        before, now, pace = now, found, faster
+        if len(steps) == _STEPS_HELD:
+            weighed, steps = cut_lineage(after(steps)), []
+    return after(steps).withColumn("rate", F.col("state.rate")).drop("state")
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float = 0.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
