@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import cut_lineage, ship_package
+from tillwise.session import cut_lineage, release_files, ship_package
 
 from .components import connected_components
 from .texts import SPACED_WORDS, flat_bytes, mix, shingle_hashes, slices, word_hashes
@@ -376,18 +376,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: s
     returned.
     """
     ship_package(docs.sparkSession)
+
+    def kept(step: DataFrame) -> DataFrame:
+        """A finished step, whose shuffles are of no more use."""
+        step = cut_lineage(step)
+        release_files(docs.sparkSession)
+        return step
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = shingle_commonness(texts, size)
-    rows = cut_lineage(describe_sets(texts, levels, percent, size))
+    rows = kept(describe_sets(texts, levels, percent, size))
     filled = rows.filter("node IS NOT NULL AND id IS NOT NULL")
-    owners = cut_lineage(filled.groupBy("node").agg(F.min("id").alias("id")))
-    leaders = cut_lineage(_leader_pairs(filled))
+    owners = kept(filled.groupBy("node").agg(F.min("id").alias("id")))
+    leaders = kept(_leader_pairs(filled))
     met = leaders.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(filled.join(met.join(owners, "node"), ["node", "id"]).dropDuplicates(["node"]))
+    sets = kept(filled.join(met.join(owners, "node"), ["node", "id"]).dropDuplicates(["node"]))
     links = _similar(leaders, sets, texts, percent, size)
     joined = connected_components(links)
     labels = met.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-    rest = cut_lineage(_unconnected_pairs(sets, labels, percent))
+    rest = kept(_unconnected_pairs(sets, labels, percent))
     links = links.unionAll(_similar(rest, sets, texts, percent, size))
     labels = owners.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = cut_lineage(labels.select("node", "label").join(labels.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id"))

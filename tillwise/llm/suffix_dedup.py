@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import cut_lineage, ship_package
+from tillwise.session import cut_lineage, release_files, ship_package
 
 from .texts import flat_bytes, letter_codes, mix, slices
 
@@ -328,6 +328,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     # Of equal texts only the first is searched; the others go whole.
     copies = ids.join(owners, "node").filter((F.col("id") > F.col("first")) & (F.col("size") >= length)).distinct()
     anchors = cut_lineage(_shared_anchors(texts, length, crowd).join(owners, "node", "left").select(F.col("first").alias("id"), "node", "anchors"))
+    release_files(docs.sparkSession)
     crowded = np.frombuffer(b"".join(a for row in anchors.filter("node IS NULL").collect() for a in row["anchors"]), np.uint32)
     anchors = anchors.filter("node IS NOT NULL")
     # The texts are shuffled once: the search and the cut below read the same exchange, so both take all columns and all rows.
