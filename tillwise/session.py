@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,7 @@ def release_files(spark: SparkSession) -> None:
     disks. Jobs call this between such steps.
     """
     gc.collect()
+    time.sleep(1.5)  # Python passes on what it has dropped about once a second
     spark.sparkContext._jvm.System.gc()
 
 
