@@ -18,6 +18,7 @@ MODULES = [
     "tillwise.plans.segmentation",
     "tillwise.plans.neighborhoods",
     "tillwise.plans.ingest",
+    "tillwise.plans.returns",
 ]
 
 

@@ -98,3 +98,27 @@ def top_rules(rules: DataFrame, n: int = 10) -> DataFrame:
     top = rules.orderBy(F.col("lift").desc(), a, c).limit(n)
     w = Window.orderBy(F.col("lift").desc(), a, c)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def recommend(purchases: DataFrame, rules: DataFrame, customer: str = "customer_id", item: str = "stock_code") -> DataFrame:
+    """Items that a customer lacks but some applicable rule names, best first.
+
+    A rule applies to a customer who has its whole antecedent. Each rule is
+    looked up under one item of its antecedent, the one that the fewest
+    customers have, and only for them is the rest compared. Returns
+    ``customer, rank, item, confidence, lift`` with the highest confidence and
+    the highest lift among the applicable rules; ties go by item.
+    """
+    named = rules.select(F.explode(F.array_union("antecedent", "consequent")).alias(item)).distinct()
+    bought = purchases.select(customer, item).filter(F.col(customer).isNotNull()).distinct().join(named, item)
+    counts = bought.groupBy(item).count()
+    first = rules.withColumn("rule", F.struct("antecedent", "consequent", "confidence", "lift")).select("rule", F.explode("rule.antecedent").alias(item))
+    rarest = first.join(counts, item).groupBy("rule").agg(F.min_by(item, F.struct("count", item)).alias(item))
+    # A customer's list is no longer than the number of items in the rules.
+    owned = bought.groupBy(customer).agg(F.collect_set(item).alias("owned"))
+    candidates = owned.select(customer, "owned", F.explode("owned").alias(item)).join(rarest, item)
+    applied = candidates.filter(F.size(F.array_except("rule.antecedent", "owned")) == 0)
+    offers = applied.select(customer, F.explode(F.array_except("rule.consequent", "owned")).alias(item), "rule.confidence", "rule.lift")
+    best = offers.groupBy(customer, item).agg(F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
+    order = Window.partitionBy(customer).orderBy(F.desc("confidence"), F.desc("lift"), item)
+    return best.select(customer, F.row_number().over(order).cast("int").alias("rank"), item, "confidence", "lift")

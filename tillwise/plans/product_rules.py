@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import itemsets as ops
 from tillwise.operators.cleaning import clean_lines
 from tillwise.plans.common import VALID_LINES_SQL
+from tillwise.session import cut_lineage
 from tillwise.sources.tables import read_invoice_lines
 
 TOP_PRODUCTS = 50
@@ -173,3 +174,30 @@ SELECT antecedent, consequent, s_freq / n AS support, s_freq / a_freq AS confide
 FROM rules
 """
 )
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that each customer has not bought yet but the mined rules suggest, best first."""
+    rules = cut_lineage(mine_product_rules(spark, tables_dir))
+    return ops.recommend(clean_lines(read_invoice_lines(spark, tables_dir)), rules)
+
+
+RECOMMEND_PRODUCTS_SQL = (
+    _RULES_SQL
+    + """,
+owned AS (SELECT customer_id, list(DISTINCT stock_code) AS items FROM valid GROUP BY customer_id),
+offers AS (
+  SELECT customer_id, unnest(consequent) AS stock_code, items, s_freq / a_freq AS confidence,
+         (s_freq * CAST(n AS DOUBLE)) / (CAST(a_freq AS DOUBLE) * c_freq) AS lift
+  FROM owned JOIN rules ON list_has_all(items, antecedent)
+),
+best AS (
+  SELECT customer_id, stock_code, max(confidence) AS confidence, max(lift) AS lift
+  FROM offers WHERE NOT list_contains(items, stock_code) GROUP BY customer_id, stock_code
+)
+SELECT customer_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, lift DESC, stock_code) AS INTEGER) AS rank,
+       stock_code, confidence, lift
+FROM best
+"""
+)
