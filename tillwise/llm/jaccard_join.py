@@ -357,6 +357,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
 
     known = sets
     possible = cut_lineage(sides(pairs, "counts").select("a", "b", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long"))
+    release_files(texts.sparkSession)
     wanted = cut_lineage(sets.join(possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node"))
     slot = F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS))
     slots = texts.sparkSession.sparkContext.broadcast(_slot_filter(wanted.select(slot.alias("slot"))))
