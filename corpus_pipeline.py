@@ -7,7 +7,7 @@ last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.jaccard_join import near_duplicates
@@ -20,37 +20,53 @@ from tillwise.llm.texts import read_table
 from tillwise.session import cut_lineage, scratch_path
 
 
+def _key() -> Column:
+    """Tells documents apart that share an id but not a text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """Whole rows beside their key, so that no column of theirs can clash with a stage's own."""
+    return docs.select(_key().alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, those without text included."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    rejected = score_quality(docs, model).filter("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = score_quality(docs.select(_key().alias("key"), "text"), model, id_col="key").filter("predicted = 0").select("key").distinct()
+    return _rows(docs).join(rejected, "key", "left_anti").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row of those that repeat id and text."""
-    copies = near_duplicates(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = cut_lineage(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    several = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(several)
+    """Keep the document with the smallest id of each group of near copies, and one row of those that repeat id and text.
+
+    Documents without id are kept and drop no others.
+    """
+    known = docs.filter("doc_id IS NOT NULL")
+    copies = near_duplicates(known.select(_key().alias("key"), "text"), id_col="key").filter("component_id != key").select("key").distinct()
+    kept = _rows(known).join(copies, "key", "left_anti")
+    repeated = cut_lineage(known.groupBy(_key().alias("key")).count().filter("count > 1").select("key"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        kept = kept.join(repeated, "key", "left_anti").unionAll(once)
+    return kept.select("row.*").unionAll(docs.filter("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too, and documents of which nothing is left."""
-    cut = remove_repeats(docs).filter("size(removed_spans) = 0 OR text RLIKE '[^ \\t\\r\\n]'")
-    return cut.withColumn("n_chars", F.when(F.size("removed_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    plain = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    cut = remove_repeats(plain).filter("size(removed_spans) = 0 OR text RLIKE '[^ \\t\\r\\n]'")
+    size = F.when(F.size("removed_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("text"), "n_chars": size}
+    return cut.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that languages reach their wanted shares; none is dropped."""
-    mix = mix_documents(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS, least_rate=1.0)
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.withColumnRenamed("doc_id", "_id")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    keyed = docs.select(_key().alias("key"), "text", F.col("lang").alias("domain"))
+    copies = mix_documents(keyed, keyed, LANGUAGE_WEIGHTS, least_rate=1.0, id_col="key").groupBy("key").agg(F.max("copies").alias("copies"))
+    return _rows(docs).join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
