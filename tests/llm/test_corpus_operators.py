@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm import quality
-from tillwise.llm.jaccard_join import _unconnected_pairs, describe_sets, near_duplicates, shingle_commonness
+from tillwise.llm.jaccard_join import candidate_pairs, describe_sets, leader_groups, near_duplicates, shingle_commonness
 from tillwise.llm.mixing import fit_domains, mix_documents
 from tillwise.llm.neighbour_graph import build_index, search_index
 from tillwise.llm.packing import pack_sequences, token_pieces
@@ -80,14 +80,15 @@ def test_boilerplate_does_not_pair_all_texts(spark, crowd):
     rows += [(1000 + k, f"{rows[k][1]} {own(3)}") for k in range(20)]
     texts = spark.createDataFrame(rows, "id long, text string")
     sets = describe_sets(texts, shingle_commonness(texts), 75).cache()
-    found = _unconnected_pairs(sets, sets.select("node", F.col("node").alias("label")), 75, crowd).collect()
+    groups = leader_groups(sets, 75).cache()
+    found = candidate_pairs(groups, sets, 75, sets.select("node", F.col("node").alias("label")), crowd).collect()
     ids = {r["node"]: r["id"] for r in sets.collect()}
     pairs = {tuple(sorted((ids[r["a"]], ids[r["b"]]))) for r in found}
     assert {(k, 1000 + k) for k in range(20)} <= pairs
     assert len(pairs) < 1000
     # Near copies that are connected already meet only the one text that is not.
     labels = sets.select("node", F.when(F.col("id") == 7, 1).otherwise(0).cast("long").alias("label"))
-    assert all(7 in (ids[r["a"]], ids[r["b"]]) for r in _unconnected_pairs(sets, labels, 75, crowd).collect())
+    assert all(7 in (ids[r["a"]], ids[r["b"]]) for r in candidate_pairs(groups, sets, 75, labels, crowd).collect())
 
 
 @pytest.mark.parametrize("crowd", [3, 10_000])

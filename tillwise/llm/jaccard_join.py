@@ -9,10 +9,11 @@ compared shingle by shingle.
 Texts meet where they share one of their rarest shingles. With shingles ordered
 from rare to common (by counts over all texts), two texts that share most of
 their shingles must also share one among the first few of each, so no pair is
-missed. Equal texts are one node throughout. In a first round every text is
-compared only with one leader per shared shingle: the text without rare
-shingles of its own, which in a group of near copies is the one that the others
-resemble. That joins large groups at little cost. The R-trees then look for
+missed. Equal texts are one node throughout. Every shared shingle has a leader:
+the text without rare shingles of its own, which in a group of near copies is
+the one that the others resemble. All texts that share a shingle with the same
+leader form a group, whose points go into one R-tree. The trees are searched
+for the leaders first, which joins large groups at little cost, and then for
 pairs that are still unconnected.
 
 The place of the first shingle that two texts share also bounds how much they
@@ -38,11 +39,13 @@ from .texts import SPACED_WORDS, flat_bytes, mix, shingle_hashes, slices, word_h
 GROUPS, TREE_GROUPS = 512, 64
 #: Points in a leaf, and children of an inner node, of an R-tree.
 FANOUT = 32
-_SLOT_BITS, _BLOCKS = 18, 64
+_SLOT_BITS, _BLOCKS = 22, 64
 _FILTER_BITS = 24
 #: Shingle entries that one task matches at once.
 _PART_ENTRIES = 1_000_000
-#: Texts with the same shingle that one task matches at once; more are dealt out in pairs of blocks.
+#: Points that one task puts into a tree.
+_PART_POINTS = 50_000
+#: Texts of a group that one tree holds; more are dealt out in blocks.
 CROWD = 16_384
 
 
@@ -51,13 +54,19 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_commonness(texts: DataFrame, size: int = 5) -> np.ndarray:
-    """How common shingles are over all texts, as a coarse level for each of 2**18 hash slots."""
+    """How common shingles are over all texts, as a coarse level for each of 2**22 hash slots."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _SLOT_BITS, np.int64)
+        waiting = [np.zeros(0, np.int64)]
         for part in slices(batches, "text"):
             hashes, _ = _shingles(part["text"], size)
-            total += np.bincount((hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), minlength=len(total))
+            waiting.append((hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64))
+            if sum(map(len, waiting)) >= len(total):
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                waiting.clear()
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
         yield pa.record_batch([pa.array(range(_BLOCKS), pa.int32()), pa.array([b.tobytes() for b in np.split(total, _BLOCKS)], pa.binary())], ["block", "counts"])
 
     def add(key: tuple, rows: pa.Table) -> pa.Table:
@@ -124,71 +133,82 @@ def describe_sets(texts: DataFrame, levels: np.ndarray, percent: int, size: int
     return texts.mapInArrow(describe, f"id {kind}, node long, n long, first binary, counts binary")
 
 
-def _parts(sets: DataFrame) -> int:
-    return 1 + int((sets.agg(F.sum(F.octet_length("first"))).first()[0] or 0) // (8 * _PART_ENTRIES))
+def _reach(n: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """The largest set that can be similar to one of ``n`` if they share nothing before this place."""
+    return (100 + percent) * (n - place) // percent - n
 
 
-def _leader_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of each node with the leaders of the groups that share one of its first shingles."""
-    parts = _parts(sets)
+def leader_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``leader, node, reach``: the nodes that share a first shingle, in the group of its leader.
+
+    A leader is in its group too. ``reach`` is the largest set that a node can
+    be similar to by the places of the shingles for which it is in the group.
+    """
+    parts = 1 + int((sets.agg(F.sum(F.octet_length("first"))).first()[0] or 0) // (8 * _PART_ENTRIES))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = batch["first"].to_pylist()
-            keys = np.frombuffer(b"".join(first), np.uint64)
-            nodes = np.repeat(np.array([(int.from_bytes(f[:8], "little"), n) for f, n in zip(first, batch["node"].to_pylist(), strict=True)], np.uint64), [len(f) // 8 for f in first], axis=0)
-            part = (mix(keys) % np.uint64(parts)).astype(np.int64)
+            nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
+            first, n = batch["first"].take(pa.array(rows)).to_pylist(), batch["n"].to_numpy()[rows]
+            counts = np.array([len(f) // 8 for f in first], np.int64)
+            keys, of = np.frombuffer(b"".join(first), np.uint64), np.repeat(np.arange(len(rows)), counts)
+            begins = np.cumsum(counts) - counts
+            spread = mix(keys)
+            entries = np.stack([spread & np.uint64(0xFFFFFFFF), keys[begins[of]] >> np.uint64(32), n[of], _reach(n[of], np.arange(len(of)) - begins[of], percent)], axis=1).astype(np.uint32)
+            part = ((spread >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             found, starts = np.unique(part[order], return_index=True)
-            rows = [(keys[o].tobytes(), nodes[o].tobytes()) for o in np.split(order, starts[1:])] if len(order) else []
-            yield pa.record_batch([pa.array(found, pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1))], ["part", "keys", "nodes"])
+            dealt = [(entries[o].tobytes(), nodes[of[o]].tobytes()) for o in np.split(order, starts[1:])] if len(order) else []
+            yield pa.record_batch([pa.array(found, pa.int32()), *(pa.array([d[k] for d in dealt], pa.binary()) for k in (0, 1))], ["part", "entries", "nodes"])
 
     def lead(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, nodes = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("keys", "nodes"))
-        rarest, nodes = nodes.reshape(-1, 2).T
+        keys, rarest, n, reach = np.frombuffer(b"".join(rows["entries"].to_pylist()), np.uint32).reshape(-1, 4).T
+        nodes = np.frombuffer(b"".join(rows["nodes"].to_pylist()), np.int64)
         order = np.lexsort((nodes, rarest, keys))
-        keys, nodes = keys[order], nodes[order].astype(np.int64)
-        ends = np.flatnonzero(np.concatenate([keys[1:] != keys[:-1], [True]]))
-        leader = np.repeat(nodes[ends], np.diff(ends, prepend=-1))
-        pairs = np.unique(np.stack([leader, nodes], axis=1)[leader != nodes], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    dealt = sets.select("node", "first").mapInArrow(deal, "part int, keys binary, nodes binary")
-    return dealt.groupBy("part").applyInArrow(lead, "a long, b long").distinct()
-
-
-def _places(n: int, firsts: int) -> np.ndarray:
-    """Where the first shingles of a text with ``n`` stand, in a byte each."""
-    return (np.arange(firsts) * _MOST // n).astype(np.uint8)
-
-
-def _reach(n: np.ndarray | int, places: np.ndarray, percent: int) -> np.ndarray:
-    """The largest set that can be similar to one of ``n`` if they share nothing before these places."""
-    before = -(-places.astype(np.int64) * n // _MOST)
-    return (100 + percent) * (n - before) // percent - n
-
-
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reach: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of points with different labels whose counts allow the wanted similarity.
-
-    An R-tree packed by label, where many points have the same, and by size.
-    Each level's boxes hold the largest counts, the smallest size, the largest
-    reach and the range of labels below them. Pairs of boxes are followed only
-    while these allow a pair. If there are points of two sides, only pairs
-    across are looked for.
+        keys, n, reach, nodes = keys[order], n[order], reach[order], nodes[order]
+
+        def groups() -> tuple[np.ndarray, np.ndarray]:
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return starts, np.diff(np.append(starts, len(keys)))
+
+        # A node needs a partner of fitting size, and the smaller of two similar sets reaches its own size.
+        starts, members = groups()
+        useful = (n <= np.repeat(np.maximum.reduceat(reach, starts), members)) & (reach >= np.repeat(np.minimum.reduceat(n, starts), members))
+        useful &= np.repeat(np.logical_or.reduceat(reach >= n, starts) & (np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts)), members)
+        keys, reach, nodes = keys[useful], reach[useful], nodes[useful]
+        if not len(keys):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("leader", "node", "reach")})
+        starts, members = groups()
+        leaders = np.repeat(nodes[starts + members - 1], members)
+        order = np.lexsort((nodes, leaders))
+        leaders, nodes = leaders[order], nodes[order]
+        starts = np.flatnonzero(np.concatenate([[True], (leaders[1:] != leaders[:-1]) | (nodes[1:] != nodes[:-1])]))
+        return pa.table({"leader": leaders[starts], "node": nodes[starts], "reach": np.maximum.reduceat(reach[order], starts).astype(np.int64)})
+
+    dealt = sets.select("node", "n", "first").mapInArrow(deal, "part int, entries binary, nodes binary")
+    return dealt.groupBy("part").applyInArrow(lead, "leader long, node long, reach long").groupBy("leader", "node").agg(F.max("reach").alias("reach"))
+
+
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, reach: np.ndarray, groups: np.ndarray, labels: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of points of one group, with different labels and sides, whose counts allow the wanted similarity.
+
+    An R-tree packed by group, side, label where many points have the same, and
+    size. Each level's boxes hold the largest counts, the smallest size, the
+    largest reach and the ranges of groups, labels and sides below them. Pairs
+    of boxes are followed only while these allow a pair.
     """
     _, of, members = np.unique(labels, return_inverse=True, return_counts=True)
-    order = np.lexsort((sizes, np.where(members[of] > FANOUT, labels, -1), sides))
-    if sides.min() == sides.max():
-        sides = np.arange(len(sides))
-    levels = [tuple(x[order] for x in (points, sizes, reach, labels, labels, sides, sides))]
-    merge = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+    order = np.lexsort((sizes, np.where(members[of] > FANOUT, labels, -1), sides == 1, groups))
+    levels = [tuple(x[order] for x in (points, sizes, reach, groups, groups, labels, labels, sides, sides))]
+    merge = (np.maximum, np.minimum, *(np.maximum, np.minimum) * 3, np.maximum)
     while len(levels[-1][1]) > FANOUT:
         at = np.arange(0, len(levels[-1][1]), FANOUT)
         levels.append(tuple(how.reduceat(x, at) for how, x in zip(merge, levels[-1], strict=True)))
 
     def follow(depth: int, i: np.ndarray, j: np.ndarray) -> Iterator[np.ndarray]:
-        most, least, far, *ranges = levels[depth]
+        most, least, far, low, high, *ranges = levels[depth]
+        kept = (low[i] <= high[j]) & (low[j] <= high[i])
+        i, j = i[kept], j[kept]
         kept = (least[i] <= far[j]) & (least[j] <= far[i])
         for low, high in (ranges[:2], ranges[2:]):
             kept &= (low[i] != high[j]) | (low[j] != high[i])
@@ -207,112 +227,38 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reach:
     return np.concatenate([np.zeros((0, 2), np.int64), *follow(len(levels) - 1, *np.triu_indices(len(levels[-1][1])))])
 
 
-def _crowds(sets: DataFrame, percent: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """First shingles of more than ``crowd`` nodes, in order, and into how many blocks to deal these.
+def candidate_pairs(groups: DataFrame, sets: DataFrame, percent: int, labels: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
+    """``a, b``: nodes of one group that may be similar by their counts, found with R-trees.
 
-    There are no blocks where all nodes are connected, where none can be
-    similar, or where a rarer shingle has the same nodes.
+    Without ``labels`` each tree is searched for its group's leader only, with
+    them for all pairs of nodes whose labels differ. Groups of more than
+    ``crowd`` nodes are dealt out in blocks.
     """
-    level = np.uint64(4 * np.log2(1 + crowd))
-
-    def common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, rows, leads = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-            for row, (first, n) in enumerate(zip(batch["first"].to_pylist(), batch["n"].to_pylist(), strict=True)):
-                keys = np.frombuffer(first, np.uint64)
-                if keys[-1] >> np.uint64(56) >= level:
-                    at = np.flatnonzero(keys >> np.uint64(56) >= level)
-                    found.append(keys[at])
-                    rows.append(np.full(len(at), row))
-                    leads.append(_reach(n, _places(n, len(keys)), percent)[at] >= n)
-            at = pa.array(np.concatenate(rows))
-            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), batch["node"].take(at), batch["label"].take(at), pa.array(np.concatenate(leads))], ["key", "node", "label", "leads"])
-
-    rows = sets.select("node", "label", "n", "first").mapInArrow(common, "key long, node long, label long, leads boolean")
-    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).cast("string")
-    found = rows.groupBy("key").agg(F.count("*").alias("n"), members.alias("members"), (F.max("leads") & (F.min("label") != F.max("label"))).alias("open")).filter(F.col("n") > crowd).toPandas()
-    found = found.assign(key=found["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
-    searched = found["open"].to_numpy(bool) & ~found.duplicated(["n", "members"]).to_numpy()
-    return found["key"].to_numpy(np.uint64), np.where(searched, -(-found["n"].to_numpy(np.int64) // crowd), 0)
-
-
-def _unconnected_pairs(sets: DataFrame, labels: DataFrame, percent: int, crowd: int = CROWD) -> DataFrame:
-    """Pairs of nodes in different components that share a first shingle and may be similar."""
-    sets = sets.join(labels, "node")
-    parts = _parts(sets)
-    crowded, blocks = _crowds(sets, percent, crowd)
-    begins = parts + np.cumsum(blocks**2) - blocks**2
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, part_of, own, places, sides, counts = [], [], [], [], [], []
-            whole = batch["counts"].to_pylist()
-            coarse = np.minimum(_vectors(whole).reshape(batch.num_rows, TREE_GROUPS, -1).sum(axis=2), _MOST).astype(np.uint8)
-
-            def add(row: int, part: int, keys: np.ndarray, at: np.ndarray, side: int, vector: bytes) -> None:
-                for column, value in zip((rows, part_of, own, places, sides, counts), (row, part, keys.tobytes(), at.tobytes(), side, vector), strict=True):
-                    column.append(value)
-
-            for row, (first, n, node) in enumerate(zip(batch["first"].to_pylist(), batch["n"].to_pylist(), batch["node"].to_pylist(), strict=True)):
-                keys = np.frombuffer(first, np.uint64)
-                place = _places(n, len(keys))
-                if len(crowded):
-                    at = np.minimum(np.searchsorted(crowded, keys), len(crowded) - 1)
-                    full = crowded[at] == keys
-                    for k in np.flatnonzero(full):
-                        size, begin = int(blocks[at[k]]), int(begins[at[k]])
-                        mine = node % size if size else 0
-                        for other in range(size):  # every pair of blocks meets in one part
-                            add(row, begin + min(mine, other) * size + max(mine, other), keys[k : k + 1], place[k : k + 1], int(mine > other), whole[row])
-                    keys, place = keys[~full], place[~full]
-                part = mix(keys) % np.uint64(parts)
-                for p in np.unique(part):
-                    add(row, int(p), keys[part == p], place[part == p], 0, coarse[row].tobytes())
-            at = pa.array(rows, pa.int64())
-            yield pa.record_batch(
-                [pa.array(part_of, pa.int64()), pa.array(own, pa.binary()), pa.array(places, pa.binary()), pa.array(sides, pa.int32()), *(c.take(at) for c in (batch["node"], batch["label"], batch["n"])), pa.array(counts, pa.binary())],
-                ["part", "keys", "places", "side", "node", "label", "n", "counts"],
-            )
+    size = F.ceil(F.count("*") / crowd).alias("blocks")
+    block = F.pmod("node", "blocks")
+    if labels is None:
+        rows = groups.join(groups.groupBy("leader").agg(size), "leader").withColumn("label", F.col("node"))
+        leads = F.col("node") == F.col("leader")
+        rows = rows.withColumn("block", F.explode(F.when(leads, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block))))
+        rows = rows.withColumn("side", F.when(leads, 0).otherwise(1).cast("long"))
+    else:
+        rows = groups.join(labels, "node")
+        several = rows.groupBy("leader").agg(size, F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("leader", "blocks")
+        rows = rows.join(several, "leader").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        rows = rows.withColumn("side", F.when(block == F.col("other"), F.col("node")).otherwise((block > F.col("other")).cast("long")))
+        rows = rows.withColumn("block", F.least(block, "other") * F.col("blocks") + F.greatest(block, "other"))
+    rows = cut_lineage(rows.select(F.xxhash64("leader", "block").alias("group"), "node", "reach", "label", "side"))
+    parts = 1 + rows.count() // _PART_POINTS
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
-        first = rows["keys"].to_pylist()
-        keys, of = np.frombuffer(b"".join(first), np.uint64), np.repeat(np.arange(len(first)), [len(f) // 8 for f in first])
-        if key[0].as_py() < parts:
-            points = whole = _vectors(rows["counts"].to_pylist(), TREE_GROUPS)
-        else:
-            whole = _vectors(rows["counts"].to_pylist())
-            points = whole.reshape(len(whole), TREE_GROUPS, -1).sum(axis=2, dtype=np.int32)
-        nodes, labels, sizes, sides = (rows[c].to_numpy() for c in ("node", "label", "n", "side"))
-        reach = _reach(sizes[of], np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint8), percent)
-        order = np.argsort(keys, kind="stable")
-        keys, of, reach = keys[order], of[order], reach[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = np.minimum.reduceat(labels[of], starts) != np.maximum.reduceat(labels[of], starts)
-        several &= np.logical_or.reduceat(reach >= sizes[of], starts)  # of two similar texts, the smaller one reaches its own size
-        starts, ends = starts[several], np.append(starts[1:], len(keys))[several]
-        found = [np.zeros((0, 2), np.int64)]
-        for n in range(2, FANOUT + 1):  # groups that are a single leaf
-            members = starts[ends - starts == n][:, None] + np.arange(n)
-            i, j = (members[:, k].ravel() for k in np.triu_indices(n, 1))
-            near = (sizes[of[i]] <= reach[j]) & (sizes[of[j]] <= reach[i])
-            found.append(np.stack([of[i[near]], of[j[near]]], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        pairs = pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]]
-        found = [pairs[_may_match(points, sizes, *pairs.T, percent)]]
-        large: dict[bytes, np.ndarray] = {}
-        for s, e in zip(starts, ends, strict=True):
-            if e - s > FANOUT:
-                own = of[s:e].tobytes()
-                large[own] = np.maximum(large.get(own, 0), reach[s:e])
-        for own, far in large.items():
-            at = np.frombuffer(own, np.int64)
-            found.append(at[tree_pairs(points[at], sizes[at], labels[at], far, sides[at], percent)])
-        pairs = np.concatenate(found)
+        nodes, sizes, *others = (rows[c].to_numpy() for c in ("node", "n", "reach", "group", "label", "side"))
+        whole = _vectors(rows["counts"].to_pylist())
+        pairs = tree_pairs(whole.reshape(len(whole), TREE_GROUPS, -1).sum(axis=2, dtype=np.int32), sizes, *others, percent)
         pairs = np.unique(np.sort(nodes[pairs[_may_match(whole, sizes, *pairs.T, percent)]], axis=1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    dealt = sets.mapInArrow(deal, "part long, keys binary, places binary, side int, node long, label long, n long, counts binary")
-    return dealt.groupBy("part").applyInArrow(search, "a long, b long").distinct()
+    points = rows.join(sets.select("node", "n", "counts"), "node").withColumn("part", F.pmod("group", F.lit(parts)))
+    return points.groupBy("part").applyInArrow(search, "a long, b long").distinct()
 
 
 def _slot_filter(slots: DataFrame) -> np.ndarray:
@@ -325,18 +271,7 @@ def _slot_filter(slots: DataFrame) -> np.ndarray:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough: first by their counts, then shingle by shingle."""
-
-    def sides(rows: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            rows = rows.join(known.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"), *([F.col("n").alias(f"n_{side}")] if column == "counts" else [])), side)
-        return rows
-
-    def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (_vectors(batch[c].to_pylist()) for c in ("counts_a", "counts_b"))
-            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * sizes))
+    """The pairs whose shingle sets are similar enough, compared shingle by shingle."""
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(slots.value, bitorder="little")
@@ -355,15 +290,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int,
                 kept.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    known = sets
-    possible = cut_lineage(sides(pairs, "counts").select("a", "b", "n_a", "n_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long"))
-    release_files(texts.sparkSession)
-    wanted = cut_lineage(sets.join(possible.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node"))
+    wanted = cut_lineage(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("id", "node"))
     slot = F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS))
     slots = texts.sparkSession.sparkContext.broadcast(_slot_filter(wanted.select(slot.alias("slot"))))
     shingled = texts.filter("id IS NOT NULL").withColumn("slot", slot).mapInArrow(shingle, f"id {texts.schema['id'].dataType.simpleString()}, set binary")
     known = shingled.join(wanted, "id").dropDuplicates(["node"]).select("node", "set")
-    return cut_lineage(sides(possible, "set").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
+    both = pairs.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
+    return cut_lineage(both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -385,18 +318,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: s
         return step
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    levels = shingle_commonness(texts, size)
-    rows = kept(describe_sets(texts, levels, percent, size))
-    filled = rows.filter("node IS NOT NULL AND id IS NOT NULL")
-    owners = kept(filled.groupBy("node").agg(F.min("id").alias("id")))
-    leaders = kept(_leader_pairs(filled))
-    met = leaders.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = kept(filled.join(met.join(owners, "node"), ["node", "id"]).dropDuplicates(["node"]))
-    links = _similar(leaders, sets, texts, percent, size)
-    joined = connected_components(links)
-    labels = met.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-    rest = kept(_unconnected_pairs(sets, labels, percent))
-    links = links.unionAll(_similar(rest, sets, texts, percent, size))
+    described = cut_lineage(describe_sets(texts, shingle_commonness(texts, size), percent, size))
+    rows = kept(described.select("id", "node", "n"))
+    owners = kept(rows.filter("node IS NOT NULL AND id IS NOT NULL").groupBy("node").agg(F.min("id").alias("id")))
+    groups = kept(leader_groups(described.filter("node IS NOT NULL AND id IS NOT NULL"), percent))
+    met = groups.select("node").distinct()
+    sets = cut_lineage(described.select("id", "node", "n", "counts").join(met.join(owners, "node"), ["node", "id"]).dropDuplicates(["node"]))
+    del described  # the largest table here
+    release_files(docs.sparkSession)
+    links = _similar(kept(candidate_pairs(groups, sets, percent)), sets, texts, percent, size)
+    labels = met.join(connected_components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    links = links.unionAll(_similar(kept(candidate_pairs(groups, sets, percent, labels)), sets, texts, percent, size))
     labels = owners.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = cut_lineage(labels.select("node", "label").join(labels.groupBy("label").agg(F.min("id").alias("component_id")), "label").select("node", "component_id"))
     found = rows.select("id", "node", F.col("n").alias("n_shingles")).join(smallest, "node", "left")
