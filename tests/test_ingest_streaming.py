@@ -84,3 +84,10 @@ def test_monthly_stream_updates_late_months(spark, tmp_path):
     rows = current_months(spark, out).collect()
     assert len(rows) == 1
     assert rows[0]["revenue"] == 14.0 and rows[0]["lines"] == 2 and rows[0]["late_lines"] == 1
+
+
+def test_export_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    # Two parts that split the lines of each export file.
+    spark.createDataFrame(ROWS, EXPORT_ROWS_SCHEMA).repartition(2, "line_no").write.parquet(str(tmp_path / "export_rows.parquet"))
+    batch = ingest.ingest_export_files(spark, str(tmp_path)).collect()
+    assert sorted(ingest.streaming_export_ingest(spark, str(tmp_path)).collect(), key=str) == sorted(batch, key=str)
