@@ -91,3 +91,12 @@ def test_export_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     spark.createDataFrame(ROWS, EXPORT_ROWS_SCHEMA).repartition(2, "line_no").write.parquet(str(tmp_path / "export_rows.parquet"))
     batch = ingest.ingest_export_files(spark, str(tmp_path)).collect()
     assert sorted(ingest.streaming_export_ingest(spark, str(tmp_path)).collect(), key=str) == sorted(batch, key=str)
+
+
+def test_monthly_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    from tillwise.sources.tables import INVOICE_LINES_SCHEMA
+
+    months = [(str(m), "A", None, 2, T(2011, m, 10), 5.0, 1.0, "UK", T(2011, m, 11)) for m in (1, 2, 3)]
+    spark.createDataFrame(months, INVOICE_LINES_SCHEMA).repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    revenue = ingest.streaming_monthly_revenue(spark, str(tmp_path)).collect()
+    assert sorted((r["month_end"].month, r["revenue"], r["lines"]) for r in revenue) == [(1, 10.0, 1), (2, 10.0, 1), (3, 10.0, 1)]

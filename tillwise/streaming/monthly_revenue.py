@@ -33,8 +33,11 @@ def monthly_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_monthly_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True, pattern: str | None = None):
-    reader = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def run_monthly_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True, pattern: str | None = None):
+    """Run the stream over ``source``, a folder or a glob; without ``files_per_batch`` a batch takes all that has landed."""
+    reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     lines = reader.parquet(source)
