@@ -187,3 +187,14 @@ def test_sampled_silhouette_equals_exact_on_full_sample(cloud):
     full = silhouettes(labelled, ["c"], dims=3, block_size=64).first()["silhouette"]
     every = silhouettes(labelled, ["c"], dims=3, block_size=64, query_ids=df.select("point_id")).first()["silhouette"]
     assert every == pytest.approx(full, abs=1e-12)
+
+
+def test_queries_go_only_to_blocks_that_their_balls_touch(spark):
+    from tillwise.operators.blocks import make_blocks, route_to_blocks
+
+    points = spark.range(400).select("id", F.array(F.col("id").cast("double"), F.lit(0.0)).alias("v"))
+    blocks = make_blocks(points, "v", 2, "id", block_size=50)
+    near = route_to_blocks(blocks.df.withColumn("radius", F.when(F.col("id") == 0, 1000.0).otherwise(0.25)), blocks, "v", 2)
+    met = {r["id"]: r["count"] for r in near.groupBy("id").count().collect()}
+    # One wide ball in a block does not send the block's other points everywhere.
+    assert met.pop(0) == blocks.n_blocks and set(met.values()) == {1}
