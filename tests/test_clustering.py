@@ -198,3 +198,12 @@ def test_queries_go_only_to_blocks_that_their_balls_touch(spark):
     met = {r["id"]: r["count"] for r in near.groupBy("id").count().collect()}
     # One wide ball in a block does not send the block's other points everywhere.
     assert met.pop(0) == blocks.n_blocks and set(met.values()) == {1}
+
+
+def test_k_distance_with_an_outlier_and_copies(spark):
+    from tillwise.operators.neighbors import k_distance
+
+    xs = [0.0] * 5 + [float(i) for i in range(1, 60)] + [1e6]
+    points = spark.createDataFrame([(i, [x, 0.0]) for i, x in enumerate(xs)], "point_id long, scaled array<double>")
+    got = {r["point_id"]: r["k_distance"] for r in k_distance(points, 6, dims=2).collect()}
+    assert got == {i: sorted(abs(x - y) for y in xs)[5] for i, x in enumerate(xs)}
