@@ -207,3 +207,15 @@ def test_k_distance_with_an_outlier_and_copies(spark):
     points = spark.createDataFrame([(i, [x, 0.0]) for i, x in enumerate(xs)], "point_id long, scaled array<double>")
     got = {r["point_id"]: r["k_distance"] for r in k_distance(points, 6, dims=2).collect()}
     assert got == {i: sorted(abs(x - y) for y in xs)[5] for i, x in enumerate(xs)}
+
+
+def test_dbscan_joins_cells_that_touch_only_at_their_edges(spark):
+    from tillwise.operators.density import dbscan
+
+    # Two dense heaps whose nearest points alone are within reach, a border point and noise.
+    xs = [0.0] * 5 + [0.5] * 5 + [1.3] * 5 + [2.2] * 5 + [1.3 - 2.0, -0.75, 9.0]
+    points = spark.createDataFrame([(i, [x, 0.0]) for i, x in enumerate(xs)], "point_id long, scaled array<double>")
+    got = {r["point_id"]: (r["cluster"], r["is_core"]) for r in dbscan(points, 0.81, 5, dims=2).collect()}
+    core = [sum(abs(x - y) <= 0.81 for y in xs) >= 5 for x in xs]
+    assert [got[i][1] for i in range(len(xs))] == core
+    assert [got[i][0] for i in range(len(xs))] == [0] * 15 + [1] * 5 + [0, 0, -1]
