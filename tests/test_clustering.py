@@ -219,3 +219,20 @@ def test_dbscan_joins_cells_that_touch_only_at_their_edges(spark):
     core = [sum(abs(x - y) <= 0.81 for y in xs) >= 5 for x in xs]
     assert [got[i][1] for i in range(len(xs))] == core
     assert [got[i][0] for i in range(len(xs))] == [0] * 15 + [1] * 5 + [0, 0, -1]
+
+
+def test_swap_gains_of_blocks_larger_than_a_tile():
+    import pandas as pd
+
+    from tillwise.operators.blocks import grid_size
+
+    assert all(-(-n // grid_size(n)) <= 16 for n in (1, 5_000, 250_000, 2_000_000))
+    rng = np.random.default_rng(3)
+    x, medoids = rng.normal(size=(1500, 2)), np.array([[0.0, 0.0], [1.0, 1.0]])
+    to = np.sqrt(((x[:, None] - medoids) ** 2).sum(axis=2))
+    pdf = pd.DataFrame({"id": range(1500), "v": list(x), "d1": to.min(axis=1), "d2": to.max(axis=1), "n1": to.argmin(axis=1)})
+    got = np.stack(partitioning._swap_fn("v", 2, 2)(pdf[["id", "v"]], pdf)["delta"])
+    for c in (0, 1100, 1499):
+        new = np.sqrt(((x - x[c]) ** 2).sum(axis=1))
+        wanted = [np.minimum(new, to[:, 1 - m]).sum() - to.min(axis=1).sum() for m in (0, 1)]
+        assert got[c] == pytest.approx(wanted)
