@@ -236,3 +236,16 @@ def test_swap_gains_of_blocks_larger_than_a_tile():
         new = np.sqrt(((x - x[c]) ** 2).sum(axis=1))
         wanted = [np.minimum(new, to[:, 1 - m]).sum() - to.min(axis=1).sum() for m in (0, 1)]
         assert got[c] == pytest.approx(wanted)
+
+
+def test_silhouette_sums_of_blocks_larger_than_a_tile():
+    import pandas as pd
+
+    from tillwise.operators.silhouette import _sums_fn
+
+    x = np.random.default_rng(4).normal(size=(1500, 2))
+    pdf = pd.DataFrame({"id": range(1500), "v": list(x), "labels": [[i % 3] for i in range(1500)]})
+    got = np.stack(_sums_fn("v", 2, [3])(pdf, pdf)["sums"])
+    for c in (0, 1100, 1499):
+        to = np.sqrt(((x - x[c]) ** 2).sum(axis=1))
+        assert got[c] == pytest.approx([to[label::3].sum() for label in range(3)])
