@@ -145,6 +145,24 @@ def test_ward_matches_greedy(cloud):
     assert got == pytest.approx(sorted(heights), abs=1e-9)
 
 
+def test_ward_merges_inside_boxes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(60, 3)) * 20, 12, axis=0) + rng.normal(size=(720, 3))
+    x[-2:] += [[500, 0, 0], [900, 0, 0]]  # two far points: their merge is among the last
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id long, scaled array<double>")
+    whole = hierarchy.ward_tree(df, dims=3)
+
+    def all_with_all(*args):
+        raise AssertionError("every cluster was compared with every other")
+
+    monkeypatch.setattr(hierarchy, "_nearest_pairs", all_with_all)
+    monkeypatch.setattr(hierarchy, "BOX_CLUSTERS", 100)
+    boxed = hierarchy.ward_tree(df, dims=3, local_limit=60)
+    heights = [[r["height"] for r in t.tree.orderBy("step").collect()] for t in (whole, boxed)]
+    assert heights[1] == pytest.approx(heights[0], abs=1e-9)
+    assert sorted(hierarchy.cut_tree(boxed, 4).collect()) == sorted(hierarchy.cut_tree(whole, 4).collect())
+
+
 def test_kmeans_partition_is_stable(cloud):
     x, df = cloud
     centers, _ = partitioning.kmeans(df, 4, dims=3, n_init=3)
