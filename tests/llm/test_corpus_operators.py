@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import quality
+from tillwise.llm import quality, suffix_dedup
 from tillwise.llm.jaccard_join import candidate_pairs, describe_sets, leader_groups, near_duplicates, shingle_commonness
 from tillwise.llm.mixing import fit_domains, mix_documents
 from tillwise.llm.neighbour_graph import build_index, search_index
@@ -122,6 +122,18 @@ def test_copies_add_no_anchors(spark):
     assert len(found) == 41 and all(len(own) == len(set(own)) for own in found.values())
 
 
+def test_anchors_of_a_text_come_in_one_row_from_many_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [sentence(rng, 300) for _ in range(20)]
+    rows = [(2 * k + j, text + " end" * j) for k, text in enumerate(texts) for j in range(2)]
+    frame = spark.createDataFrame(rows, "node long, text string")
+    whole = {r["node"]: set(np.frombuffer(b"".join(r["anchors"]), np.uint32)) for r in _shared_anchors(frame, 50, 30).collect()}
+    monkeypatch.setattr(suffix_dedup, "_PART_ANCHORS", 200)
+    found = _shared_anchors(frame, 50, 30).collect()
+    assert all(len(r["anchors"]) == 1 for r in found)
+    assert {r["node"]: set(np.frombuffer(r["anchors"][0], np.uint32)) for r in found} == whole and len(whole) == 40
+
+
 def test_token_counts_equal_the_library(docs, texts):
     import sentencepiece
 

@@ -36,6 +36,8 @@ ANCHOR_BYTES = 24
 #: Anchors, and bytes of stretches, that one task handles at once.
 _PART_ANCHORS, _PART_BYTES = 1_000_000, 4_000_000
 _SHARD_BYTES = 250_000
+#: Groups into which the shared anchors of all texts are gathered.
+_GATHERED = 1024
 #: Texts with the same anchor whose stretches one task still brings together.
 CROWD = 10_000
 #: Repeated strings up to this number are sent to all tasks rather than shuffled.
@@ -215,14 +217,33 @@ def _shared_anchors(texts: DataFrame, length: int, crowd: int) -> DataFrame:
         keys, nodes = keys[order], nodes[order]
         other = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])[: len(keys)]
         keys, nodes = keys[other], nodes[other]
-        found, starts = np.unique(nodes, return_index=True)
-        anchors = [k.tobytes() for k in np.split(keys, starts[1:])] if len(keys) else []
+        found, counts = np.unique(nodes, return_counts=True)
+        bucket = (mix(found.view(np.uint64)) % np.uint64(_GATHERED)).astype(np.int64)
+        # Entries follow their nodes, so both are put in order of the buckets alike.
+        order, inner = np.argsort(bucket, kind="stable"), np.argsort(np.repeat(bucket, counts), kind="stable")
+        buckets, starts = np.unique(bucket[order], return_index=True)
+        own = [(found[o].tobytes(), counts[o].tobytes()) for o in np.split(order, starts[1:])] if len(order) else []
+        sizes = np.bincount(np.repeat(bucket, counts), minlength=_GATHERED)[buckets]
+        packed = [k.tobytes() for k in np.split(keys[inner], np.cumsum(sizes)[:-1])] if len(order) else []
+        rows = [(int(k), *o, p) for k, o, p in zip(buckets, own, packed, strict=True)]
         if len(crowded):
-            found, anchors = [*found.tolist(), None], [*anchors, crowded.tobytes()]
-        return pa.table({"node": pa.array(found, pa.int64()), "anchors": pa.array(anchors, pa.binary())})
+            rows.append((None, b"", b"", crowded.tobytes()))
+        return pa.table({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate([("bucket", pa.int32()), ("nodes", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())])})
+
+    def gather(key: tuple, rows: pa.Table) -> pa.Table:
+        keys = b"".join(rows["keys"].to_pylist())
+        if key[0].as_py() is None:
+            return pa.table({"node": pa.array([None], pa.int64()), "anchors": pa.array([[keys]], pa.list_(pa.binary()))})
+        nodes, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("nodes", "counts"))
+        order = np.argsort(np.repeat(nodes, counts), kind="stable")
+        found, starts = np.unique(np.repeat(nodes, counts)[order], return_index=True)
+        anchors = [[k.tobytes()] for k in np.split(np.frombuffer(keys, np.uint32)[order], starts[1:])]
+        return pa.table({"node": pa.array(found, pa.int64()), "anchors": pa.array(anchors, pa.list_(pa.binary()))})
 
     dealt = texts.select("node", "text").mapInArrow(deal, "part int, kind int, keys binary, nodes binary, weights binary")
-    return dealt.groupBy("part").applyInArrow(share, "node long, anchors binary").groupBy("node").agg(F.collect_list("anchors").alias("anchors"))
+    # A text's anchors lie in many parts. They travel in bundles, as a row per text and part would grow with the square of the input.
+    bundles = dealt.groupBy("part").applyInArrow(share, "bucket int, nodes binary, counts binary, keys binary")
+    return bundles.groupBy("bucket").applyInArrow(gather, "node long, anchors array<binary>")
 
 
 def _crowded_repeats(searched: DataFrame, crowded: np.ndarray, length: int, text_col: str) -> DataFrame:
