@@ -174,6 +174,16 @@ def test_kmeans_partition_is_stable(cloud):
     assert lab[100] == lab[7] == lab[101]
 
 
+def test_nearest_centers_of_more_rows_than_a_tile():
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 4, (3000, 2)).astype(float)
+    centers = np.concatenate([rng.uniform(0, 4, (30, 2)), x[:10], x[:10]])
+    d = ((x[:, None] - centers[None]) ** 2).sum(axis=2)
+    found, cost = partitioning._nearest(x, centers)
+    assert found.tolist() == d.argmin(axis=1).tolist()
+    assert cost == pytest.approx(d.min(axis=1).sum())
+
+
 def test_approximate_neighbours_recall(cloud):
     x, df = cloud
     exact = {(r["point_id"], r["neighbor_id"]) for r in neighbors.knn(df, None, 5, dims=3, block_size=50).collect()}
