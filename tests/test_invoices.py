@@ -66,6 +66,21 @@ def test_features_and_targets(raw):
     assert rows[3]["log_future_spent"] == pytest.approx(3.7136, abs=1e-4)
 
 
+def test_cohort_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def spent(customer):
+        computed.add(1)
+        return float(customer)
+
+    cohort = spark.range(5).select(F.col("id").alias("customer_id"), spent("id").alias("future_spent"))
+    labelled, median = with_targets(cohort)
+    assert median == 2.0
+    assert sorted((r["future_spent"], r["high_value"]) for r in labelled.collect()) == [(0.0, 0), (1.0, 0), (2.0, 0), (3.0, 1), (4.0, 1)]
+    assert computed.value == 5
+
+
 def test_monthly_revenue_fills_gaps(raw):
     got = [(r["month_end"].month, r["revenue"]) for r in monthly_revenue(clean_lines(raw)).orderBy("month_end").collect()]
     assert got == [(1, 20.0), (2, 0.0), (3, 42.0), (4, 0.0), (5, 13.0), (6, 10.0), (7, 65.0)]
