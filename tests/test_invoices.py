@@ -81,6 +81,14 @@ def test_cohort_is_computed_once(spark):
     assert computed.value == 5
 
 
+def test_distinct_counts_do_not_copy_lines(raw):
+    unnamed = clean_lines(raw).withColumn("stock_code", F.when(F.col("stock_code") != "B", F.col("stock_code")))
+    features = customer_features(unnamed)
+    assert "Expand" not in features._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["customer_id"]: (r["frequency"], r["unique_products"]) for r in features.collect()}
+    assert found == {1: (3, 1), 2: (2, 0), 3: (2, 1), 4: (1, 1), 5: (1, 1)}
+
+
 def test_monthly_revenue_fills_gaps(raw):
     got = [(r["month_end"].month, r["revenue"]) for r in monthly_revenue(clean_lines(raw)).orderBy("month_end").collect()]
     assert got == [(1, 20.0), (2, 0.0), (3, 42.0), (4, 0.0), (5, 13.0), (6, 10.0), (7, 65.0)]
