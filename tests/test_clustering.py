@@ -22,6 +22,18 @@ def test_kmeans_two_groups(line_points):
     assert labels == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1}
 
 
+def test_kmeans_steps_do_not_start_a_task_per_few_rows(line_points, monkeypatch):
+    tasks, steps = [], partitioning.lloyd_many
+
+    def watched(points, *args):
+        tasks.append(points.rdd.getNumPartitions())
+        return steps(points, *args)
+
+    monkeypatch.setattr(partitioning, "lloyd_many", watched)
+    _, inertia = partitioning.kmeans(line_points.repartition(5), 2, dims=1, n_init=5)
+    assert tasks == [1] and inertia == pytest.approx(6.6667, abs=1e-4)
+
+
 def test_silhouette_of_split(spark, line_points):
     labelled = line_points.withColumn("c", (line_points.point_id >= 3).cast("int"))
     row = silhouettes(labelled, ["c"], dims=1, block_size=2).first()
