@@ -96,3 +96,22 @@ def test_neighbour_vote_equals_brute_force(spark):
     found = {r["customer_id"]: r["probability"] for r in learners.knn_classify(rows.filter("customer_id < 60"), rows.filter("customer_id >= 60"), "x", "high_value", 3).collect()}
     distances = ((x[60:, None] - x[:60]) ** 2).sum(2)
     assert [found[k] for k in range(60, 80)] == pytest.approx(y[np.argsort(distances, 1)[:, :5]].mean(1).tolist())
+
+
+def test_scoring_prepares_the_customers_once(spark, sf0001, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    given = []
+
+    def run(_spark, _tables_dir, table=None, **_options):
+        given.append(table)
+        if len(given) == 2:
+            raise Enough
+
+    monkeypatch.setattr(modeling, "model_table", lambda *_args: "customers")
+    monkeypatch.setattr(modeling, "regression_run", run)
+    monkeypatch.setattr(modeling, "classification_run", run)
+    with pytest.raises(Enough):
+        modeling.score_customers(spark, sf0001)
+    assert given == ["customers", "customers"]
